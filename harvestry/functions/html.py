@@ -247,7 +247,32 @@ CARD_MAX_CLIMB = 10
 
 
 def search_candidates(root: Node) -> list[dict]:
-    """Business links (``/biz/<x>``) with their card's raw strings, one per anchor."""
+    """Business links (``/biz/<x>``) with their card's raw strings, one per anchor.
+
+    A card is the nearest ancestor with more than 200 characters of text, climbing
+    at most 10 levels. Text lengths and card fields are computed once per node.
+    """
+    lengths: dict[int, int] = {}
+    fields: dict[int, dict] = {}
+
+    def text_len(n: Node) -> int:
+        key = id(n)
+        if key not in lengths:
+            lengths[key] = len(text(n))
+        return lengths[key]
+
+    def card_fields(card: Node) -> dict:
+        key = id(card)
+        if key not in fields:
+            fields[key] = {
+                "card_text": text(card, " "),
+                "aria_labels": [n.get("aria-label") for n in find_all(card, None, lambda n: "aria-label" in n.attrs)],
+                "span_texts": [text(s) for s in find_all(card, "span", lambda n: "class" in n.attrs)],
+                "text_nodes": [s.strip() for s in text_nodes(card) if s.strip()],
+                "images": [i.get("src") for i in find_all(card, "img") if i.get("src")],
+            }
+        return fields[key]
+
     out = []
     for a in find_all(root, "a", lambda n: (n.get("href") or "").startswith("/biz/")
                       and len(n.get("href")) > len("/biz/")):
@@ -256,17 +281,9 @@ def search_candidates(root: Node) -> list[dict]:
             if card.parent is None:
                 break
             card = card.parent
-            if len(text(card)) > CARD_MIN_TEXT:
+            if text_len(card) > CARD_MIN_TEXT:
                 break
-        out.append({
-            "href": a.get("href"),
-            "anchor_text": text(a),
-            "card_text": text(card, " "),
-            "aria_labels": [n.get("aria-label") for n in find_all(card, None, lambda n: "aria-label" in n.attrs)],
-            "span_texts": [text(s) for s in find_all(card, "span", lambda n: "class" in n.attrs)],
-            "text_nodes": [s.strip() for s in text_nodes(card) if s.strip()],
-            "images": [i.get("src") for i in find_all(card, "img") if i.get("src")],
-        })
+        out.append({"href": a.get("href"), "anchor_text": text(a), **card_fields(card)})
     return out
 
 

@@ -71,13 +71,16 @@ def choose_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: bool = False) -> DataFrame:
+def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: bool = False,
+               urls: DataFrame | None = None) -> DataFrame:
     """One row per URL with the earliest usable capture's html (NULL when none is usable).
 
-    ``kinds`` and ``usable_only`` narrow the result before the html is attached, so
-    only the wanted pages' html is shuffled.
+    ``kinds``, ``usable_only`` and ``urls`` (a frame with a ``url`` column) narrow the
+    result before the html is attached, so only the wanted pages' html is shuffled.
     """
     chosen = choose_captures(captures)
+    if urls is not None:
+        chosen = chosen.join(urls.select("url").distinct(), "url", "left_semi")
     if kinds is not None:
         chosen = chosen.filter(F.col("kind").isin(*kinds))
     if usable_only:
