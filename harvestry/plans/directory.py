@@ -32,9 +32,32 @@ def crawl_presets(t: Tables, categories: list[str] | None = None) -> dict[str, s
     return {c: PRESET_BY_CATEGORY.get(c, "strict") for c in categories}
 
 
-def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame | None = None) -> DataFrame:
-    """Candidates of kept search pages with both screening phases and the city's ``needed``."""
-    requests = search_requests(t, presets)
+def known_profiles(t: Tables) -> DataFrame:
+    """Profile URLs already among each category's directory-site rows (``key`` exact, ``cut`` without query)."""
+    rows = t.prior_directory.filter(tx.source_is("source", tx.DIRECTORY_SOURCE)).filter(
+        F.col("profile_url").isNotNull())
+    return rows.select("category", F.col("profile_url").alias("key"),
+                       tx.cut_query("profile_url").alias("cut")).distinct()
+
+
+def drop_known(cands: DataFrame, known: DataFrame) -> DataFrame:
+    """Drops candidates already known; repair compares URLs without their query."""
+    exact = known.select("category", F.col("key").alias("profile_url"), F.lit(False).alias("_repair")).distinct()
+    cut = known.select("category", F.col("cut").alias("profile_url"), F.lit(True).alias("_repair")).distinct()
+    keys = exact.unionByName(cut)
+    staged = cands.withColumn("_repair", F.col("preset") == "repair")
+    return staged.join(keys, ["category", "profile_url", "_repair"], "left_anti").drop("_repair")
+
+
+def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame | None = None,
+                        cities: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+    """Candidates of kept search pages with both screening phases and the city's ``needed``.
+
+    ``cities`` (category, city_idx, state, city) and ``needed`` (category,
+    city_idx, needed) override the geo cities and quota gaps; ``known`` overrides
+    the profile URLs treated as already present.
+    """
+    requests = search_requests(t, presets, cities)
     pages = pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     cards = dr.raw_cards(pages.filter(F.col("kind") == "search"), requests)
@@ -42,10 +65,7 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
     kept = dr.first_bad_cut(status, ["preset", "category", "city_idx", "term_ord"]).filter("kept").drop("bad", "kept")
     rules = rl.rule_arrays(t.screen_rules)
     cands = dr.search_candidates(kept, cards, rules)
-    known = t.prior_directory.filter(tx.source_is("source", tx.DIRECTORY_SOURCE)).select(
-        "category", F.col("profile_url").alias("_known")).distinct()
-    cands = cands.join(known, (cands["category"] == known["category"]) & (cands["profile_url"] == known["_known"]),
-                       "left_anti")
+    cands = drop_known(cands, known_profiles(t) if known is None else known)
     cands = dr.phase_one(rl.with_rules(cands, rules))
     survivors = cands.filter("p1")
     details = dr.details_for(survivors, pages.filter(F.col("kind") == "detail"))

@@ -32,11 +32,13 @@ def geo_targets(spark: SparkSession, folder: str, state: str | None = None) -> D
     return out.select("city_idx", "state", "abbrev", "city", "state_ord", "city_ord", "postal_code", "run_idx")
 
 
-def search_requests(t: Tables, categories: dict[str, str]) -> DataFrame:
+def search_requests(t: Tables, categories: dict[str, str], cities: DataFrame | None = None) -> DataFrame:
     """Search-page URLs per (preset, category, city, term, page).
 
-    ``categories`` maps category slug to preset name. Location is "city, state",
-    replaced in repair by the city's search override; values are form-encoded.
+    ``categories`` maps category slug to preset name; ``cities`` (category,
+    city_idx, state, city) replaces the geo cities when given. Location is
+    "city, state", replaced in repair by the city's search override; values are
+    form-encoded.
     """
     spark = t.spark
     conf = spark.createDataFrame(
@@ -46,9 +48,15 @@ def search_requests(t: Tables, categories: dict[str, str]) -> DataFrame:
     )
     terms = t.search_terms.distinct().join(F.broadcast(conf), "category").filter(
         ~F.col("first_only") | (F.col("term_ord") == 0))
-    geo = t.geo_cities.select("city_idx", "state", "city")
-    geo = checks.with_alias(geo, checks.city_aliases(t.city_exceptions))
-    grid = geo.crossJoin(terms).withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+    if cities is None:
+        geo = checks.with_alias(t.geo_cities.select("city_idx", "state", "city"),
+                                checks.city_aliases(t.city_exceptions))
+        grid = geo.crossJoin(terms)
+    else:
+        geo = checks.with_alias(cities.select("category", "city_idx", "state", "city"),
+                                checks.city_aliases(t.city_exceptions))
+        grid = geo.join(terms, "category")
+    grid = grid.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
     location = F.when((F.col("preset") == "repair") & F.col("search_location").isNotNull(),
                       F.col("search_location")).otherwise(F.concat_ws(", ", "city", "state"))
     offset = F.when((F.col("page") > 0) | F.col("offset_always"),
