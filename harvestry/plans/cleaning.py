@@ -91,3 +91,36 @@ def profile_column_lengths(spark: SparkSession, folder: str) -> DataFrame:
         max_len.alias("max_len"),
         F.least(F.greatest(max_len + 2, F.lit(12)), F.lit(50)).cast("long").alias("width"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the same
+# results stated declaratively, used by the tests to check the jobs above.
+NORMALIZED_PRICES_SQL = r"""
+SELECT row_ord, price AS price_raw,
+       CASE WHEN regexp_matches(s, '^[+-]?(\d+(\.\d*)?|\.\d+)$') THEN TRY_CAST(s AS DECIMAL(18,2)) END AS price
+FROM (SELECT row_ord, price,
+             regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS s
+      FROM prior_marketplace)
+"""
+
+CATEGORY_LABELS_SQL = r"""
+SELECT category,
+       replace(replace(replace(lower(name), ' / ', '_'), ' & ', '_'), ' ', '_') AS slug,
+       substr(replace(name, '/', '-'), 1, 31) AS title,
+       replace(replace(replace(lower(name), ' / ', '_'), ' & ', '_'), ' ', '_') = category AS matches
+FROM categories
+"""
+
+COLUMN_LENGTHS_SQL = r"""
+WITH cells AS (
+  UNPIVOT (SELECT category, state, city, store_name, item_description, price, star_rating,
+                  product_url, product_photo_url FROM prior_marketplace)
+  ON COLUMNS(*) INTO NAME column_name VALUE v
+), longest AS (
+  SELECT column_name, max(CASE WHEN v <> '' THEN length(v) END) AS value_len FROM cells GROUP BY column_name
+)
+SELECT column_name,
+       greatest(length(column_name), coalesce(value_len, 0))::BIGINT AS max_len,
+       least(greatest(greatest(length(column_name), coalesce(value_len, 0)) + 2, 12), 50)::BIGINT AS width
+FROM longest
+"""

@@ -283,3 +283,65 @@ def limit_work(spark: SparkSession, folder: str) -> DataFrame:
         "rank", (F.row_number().over(Window.partitionBy("item_type").orderBy("first", "shop")) - 1).cast("int")
     ).select("item_type", "rank", F.col("shop").alias("item"))
     return ranked.unionByName(shop_rows)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs
+# above whose results SQL can state directly; the tests compare both.
+SOURCE_COUNTS_SQL = r"""
+SELECT category, source, false AS is_total, count(*)::BIGINT AS rows FROM prior_directory GROUP BY category, source
+UNION ALL
+SELECT category, NULL AS source, true AS is_total, count(*)::BIGINT AS rows FROM prior_directory GROUP BY category
+"""
+
+QUOTA_GAPS_SQL = r"""
+WITH held AS (
+  SELECT category, state, city, count(*) AS held FROM prior_directory
+  WHERE lower(regexp_replace(source, '^\s+|\s+$', '', 'g')) = 'finder.example'
+  GROUP BY ALL
+), cats AS (SELECT DISTINCT category FROM search_terms)
+SELECT c.category, g.city_idx, g.state, g.city, coalesce(h.held, 0)::BIGINT AS held,
+       greatest(3 - coalesce(h.held, 0), 0)::BIGINT AS needed
+FROM cats c CROSS JOIN geo_cities g
+LEFT JOIN held h ON h.category = c.category AND h.state = g.state AND h.city = g.city
+"""
+
+FIRST_PER_PROFILE_SQL = r"""
+SELECT row_ord, category, profile_url FROM (
+  SELECT row_ord, category, profile_url,
+         row_number() OVER (PARTITION BY category, profile_url ORDER BY row_ord) AS rn,
+         profile_url IS NULL OR regexp_replace(profile_url, '^\s+|\s+$', '', 'g') = '' AS blank
+  FROM prior_directory)
+WHERE blank OR rn = 1
+"""
+
+ALPHABETICAL_POSITIONS_SQL = r"""
+SELECT row_ord, category,
+       (row_number() OVER (PARTITION BY category
+                           ORDER BY lower(state) NULLS LAST, lower(city) NULLS LAST, row_ord) - 1)::BIGINT AS position
+FROM prior_directory
+"""
+
+CITY_CHECK_SQL = r"""
+WITH aliases AS (
+  SELECT lower(city) AS city_key, min(address_alias) AS address_alias FROM city_exceptions GROUP BY 1
+)
+SELECT d.row_ord,
+       d.address IS NULL OR regexp_replace(d.address, '^\s+|\s+$', '', 'g') = ''
+       OR coalesce(contains(lower(d.address), coalesce(a.address_alias, lower(d.city))), false) AS passes
+FROM prior_directory d LEFT JOIN aliases a ON lower(d.city) = a.city_key
+"""
+
+MISPLACED_ROWS_SQL = r"""
+WITH aliases AS (
+  SELECT lower(city) AS city_key, min(address_alias) AS address_alias FROM city_exceptions GROUP BY 1
+), bad AS (
+  SELECT d.* FROM prior_directory d LEFT JOIN aliases a ON lower(d.city) = a.city_key
+  WHERE lower(regexp_replace(d.source, '^\s+|\s+$', '', 'g')) = 'finder.example'
+    AND d.address IS NOT NULL AND regexp_replace(d.address, '^\s+|\s+$', '', 'g') <> ''
+    AND NOT coalesce(contains(lower(d.address), coalesce(a.address_alias, lower(d.city))), false)
+)
+SELECT category, state, city,
+       (row_number() OVER (PARTITION BY category, state, city ORDER BY row_ord) - 1)::INT AS slot,
+       row_ord, address
+FROM bad
+"""

@@ -181,3 +181,20 @@ def review_queue(spark: SparkSession, folder: str) -> DataFrame:
         "category", "state", "city", "name", "profile_url", "categories",
         F.lit("rejected").alias("queue"), F.col("reject_reason").alias("reason"))
     return audit.unionByName(rejected)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CATEGORY_OVERVIEW_SQL = r"""
+WITH d AS (SELECT category, count(*) AS n FROM prior_directory GROUP BY 1),
+     m AS (SELECT category, count(*) AS n FROM prior_marketplace GROUP BY 1),
+     meta AS (SELECT category, date_extracted,
+                     list_transform(string_split(source, ','), lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g')) AS src
+              FROM run_metadata)
+SELECT c.category, c.category_ord,
+       CASE WHEN coalesce(d.n, 0) > 0 OR coalesce(m.n, 0) > 0 THEN 'Done' ELSE 'Pending' END AS status,
+       coalesce(d.n, 0)::BIGINT AS directory_rows, coalesce(m.n, 0)::BIGINT AS marketplace_rows,
+       meta.date_extracted,
+       coalesce(meta.src[2], meta.src[1]) AS directory_source,
+       meta.src[1] AS marketplace_source
+FROM categories c LEFT JOIN d USING (category) LEFT JOIN m USING (category) LEFT JOIN meta USING (category)
+"""
