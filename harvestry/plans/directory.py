@@ -23,6 +23,7 @@ from harvestry.operators import pages as pg
 from harvestry.operators.ordinal import sequence_within
 from harvestry.plans.listings import held_per_city
 from harvestry.plans.work import search_requests
+from harvestry.session import materialize
 from harvestry.sources.tables import Tables
 
 
@@ -66,9 +67,9 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
     rules = rl.rule_arrays(t.screen_rules)
     cands = dr.search_candidates(kept, cards, rules)
     cands = drop_known(cands, known_profiles(t) if known is None else known)
-    cands = dr.phase_one(rl.with_rules(cands, rules))
+    cands = materialize(dr.phase_one(rl.with_rules(cands, rules)))
     survivors = cands.filter("p1")
-    details = dr.details_for(survivors, pages.filter(F.col("kind") == "detail"))
+    details = materialize(dr.details_for(survivors, pages.filter(F.col("kind") == "detail")))
     enriched = dr.enrich(cands, details)
     aliased = checks.with_alias(enriched, checks.city_aliases(t.city_exceptions))
     screened = dr.phase_two(aliased)

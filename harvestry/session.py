@@ -52,3 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/harvestry-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+
+    Used at stage boundaries of long jobs: it cuts the lineage (a lost executor
+    recomputes from the written files, not from the raw captures) and keeps the
+    logical plan small, so later steps are analysed and optimised quickly.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
