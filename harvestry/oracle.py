@@ -1,6 +1,6 @@
 """Reference SQL by query name, for checking the Spark jobs against DuckDB."""
 
-from harvestry.plans import cleaning, listings, pages, reports
+from harvestry.plans import cleaning, listings, pages, reports, work
 
 ORACLE_SQL = {
     "normalize_prices": cleaning.NORMALIZED_PRICES_SQL,
@@ -15,4 +15,14 @@ ORACLE_SQL = {
     "flag_blocked_pages": pages.BLOCKED_CAPTURES_SQL,
     "scan_pages": pages.CHOSEN_PAGES_SQL,
     "category_overview": reports.CATEGORY_OVERVIEW_SQL,
+    "geo_targets": work.RUN_CITIES_SQL,
+    "rotate_subcategories": work.SUBCATEGORY_ROLES_SQL,
+    "marketplace_requests": work.CATEGORY_PAGE_URLS_SQL,
+    "directory_requests": work.SEARCH_PAGE_URLS_SQL,
+    "normalize_urls": cleaning.NORMALIZED_URLS_SQL,
+    "clean_addresses": cleaning.CLEANED_ADDRESSES_SQL,
+    "normalize_ratings": cleaning.ROUNDED_RATINGS_SQL,
+    "normalize_images": cleaning.FULL_SIZE_IMAGES_SQL,
+    "shop_locations": listings.SELLER_LOCATIONS_SQL,
+    "capture_yield": pages.CAPTURE_YIELD_SQL,
 }

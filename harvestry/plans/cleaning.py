@@ -124,3 +124,55 @@ SELECT column_name,
        least(greatest(greatest(length(column_name), coalesce(value_len, 0)) + 2, 12), 50)::BIGINT AS width
 FROM longest
 """
+
+# Stored listing and profile links, normalized.
+NORMALIZED_URLS_SQL = r"""
+WITH u AS (
+  SELECT 'directory' AS dataset, row_ord, profile_url AS url FROM prior_directory
+  UNION ALL
+  SELECT 'marketplace', row_ord, product_url FROM prior_marketplace),
+cut AS (SELECT *, split_part(url, '?', 1) AS c FROM u),
+abs AS (SELECT *, CASE WHEN starts_with(c, '/') THEN 'https://finder.example' || c ELSE c END AS a FROM cut)
+SELECT dataset, row_ord, url,
+       CASE WHEN url IS NULL OR regexp_matches(url, '^\s*$') THEN NULL
+            WHEN contains(a, '://') THEN a ELSE 'https://' || a END AS norm
+FROM abs
+"""
+
+# Addresses without opening-hours text; blank ones become city and state.
+CLEANED_ADDRESSES_SQL = r"""
+WITH s AS (
+  SELECT row_ord, address, city, state,
+         trim(regexp_replace(address, '^\s*(?i:open until|closed now).*?\d[\d:.]*\s*(?i:[ap]m)\b\s*', '')) AS c
+  FROM prior_directory)
+SELECT row_ord, address,
+       CASE WHEN c IS NULL OR c = '' THEN coalesce(city, '') || ', ' || coalesce(state, '') ELSE c END AS cleaned
+FROM s
+"""
+
+# Rating text parsed and rounded to 2 places on the binary value.
+ROUNDED_RATINGS_SQL = r"""
+WITH r AS (
+  SELECT 'directory' AS dataset, row_ord, star_rating AS raw FROM prior_directory
+  UNION ALL
+  SELECT 'marketplace', row_ord, star_rating FROM prior_marketplace)
+SELECT dataset, row_ord, raw,
+       CASE WHEN regexp_matches(trim(raw), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+            THEN printf('%.2f', trim(raw)::DOUBLE)::DOUBLE END AS rating
+FROM r
+"""
+
+# Full-size image URLs with placeholders blanked.
+FULL_SIZE_IMAGES_SQL = r"""
+WITH r AS (
+  SELECT 'directory' AS dataset, row_ord, business_image_url AS raw FROM prior_directory
+  UNION ALL
+  SELECT 'marketplace', row_ord, product_photo_url FROM prior_marketplace),
+s AS (SELECT *, replace(replace(trim(raw), 'il_340x270', 'il_fullxfull'), 'il_75x75', 'il_fullxfull') AS t FROM r),
+u AS (SELECT *, CASE WHEN contains(t, ',')
+                     THEN regexp_split_to_array(trim(string_split(t, ',')[-1]), '\s+')[1] ELSE t END AS v FROM s)
+SELECT dataset, row_ord, raw,
+       CASE WHEN v IS NULL OR trim(v) = '' OR trim(v) = 'N/A' OR length(v) < 5 OR contains(v, 'default_avatar')
+            THEN NULL ELSE v END AS url
+FROM u
+"""

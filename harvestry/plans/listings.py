@@ -12,7 +12,6 @@ from harvestry.functions.presets import preset_name_col
 from harvestry.operators import merge as mg
 from harvestry.operators.allocation import allocate_unique as allocate
 from harvestry.operators.ordinal import rank_within, sequence_within
-from harvestry.operators.replace import replace_in_place
 from harvestry.sources.tables import Tables
 
 QUOTA = 3
@@ -68,20 +67,6 @@ def find_misplaced(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select("category", "state", "city", "slot", "row_ord", "address")
 
 
-def replace_misplaced(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in replacements (every even slot) swapped into place; other rows unchanged."""
-    t = Tables(spark, folder)
-    bad = find_misplaced_rows(t)
-    stand_ins = bad.filter(F.col("slot") % 2 == 0).select(
-        "category", "state", "city", "slot",
-        F.concat(F.lit("Replacement "), F.col("row_ord").cast("string")).alias("business_name"),
-        F.concat(F.lit("https://finder.example/biz/r"), F.col("row_ord").cast("string")).alias("profile_url"),
-    )
-    out = replace_in_place(t.prior_directory, bad.select("row_ord", "category", "state", "city", "slot"),
-                           stand_ins, ["business_name", "profile_url"], ["category", "state", "city"])
-    return out.select("row_ord", "category", "state", "city", "business_name", "profile_url", "replaced")
-
-
 # ----------------------------------------------------------- output shaping
 
 def directory_rows(rows: DataFrame) -> DataFrame:
@@ -345,3 +330,14 @@ SELECT category, state, city,
        row_ord, address
 FROM bad
 """
+
+# Each seller's distinct (state, city) pairs in first-seen order.
+SELLER_LOCATIONS_SQL = r"""
+WITH r AS (
+  SELECT category, trim(store_name) AS shop, state, city, row_ord FROM prior_marketplace
+  WHERE store_name IS NOT NULL AND trim(store_name) <> ''),
+pairs AS (SELECT category, shop, state, city, min(row_ord) AS o FROM r GROUP BY ALL)
+SELECT category, shop, min(o) AS first_ord,
+       list({'state': state, 'city': city} ORDER BY o) AS locations
+FROM pairs GROUP BY category, shop
+"""

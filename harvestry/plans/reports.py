@@ -41,19 +41,6 @@ def audit_accepted(spark: SparkSession, folder: str) -> DataFrame:
     return audit_of_rows(t, t.prior_directory)
 
 
-def append_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Two runs appending audit records to one durable log (odd rows, then even and odd again)."""
-    t = Tables(spark, folder)
-    path = scratch_path(spark, "audit-log")
-    rows = t.prior_directory.filter(F.col("category") == "cycling_outdoors")
-    odd = audit_of_rows(t, rows.filter(F.col("row_ord") % 2 == 1))
-    even = audit_of_rows(t, rows.filter(F.col("row_ord") % 2 == 0))
-    ls.append_log(odd, path)
-    ls.append_log(even, path)
-    ls.append_log(odd, path)
-    return ls.read_log(spark, path, schemas.AUDIT)
-
-
 # ------------------------------------------------------------------ metadata
 
 def upsert_metadata(spark: SparkSession, folder: str, category: str = "cycling_outdoors",
@@ -69,17 +56,6 @@ def upsert_metadata(spark: SparkSession, folder: str, category: str = "cycling_o
     return ls.read_log(spark, path, schemas.RUN_METADATA)
 
 
-def write_listings(spark: SparkSession, folder: str, category: str = "cycling_outdoors") -> DataFrame:
-    """Stored directory table with one category replaced by its directory-site rows."""
-    t = Tables(spark, folder)
-    path = scratch_path(spark, "listings")
-    ls.write_partitioned(t.prior_directory, path, sort_by=["row_ord"])
-    new_rows = t.prior_directory.filter((F.col("category") == category)
-                                        & tx.source_is("source", tx.DIRECTORY_SOURCE))
-    ls.replace_category(new_rows, path, category, sort_by=["row_ord"])
-    return ls.read_all(spark, path, schemas.PRIOR_DIRECTORY)
-
-
 # ------------------------------------------------------------------- reports
 
 def overview(t: Tables) -> DataFrame:

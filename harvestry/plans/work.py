@@ -154,3 +154,52 @@ def resume_pending_work(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return pending_cities(t, list(DEFAULT_CATEGORIES)).select("category", "stage", "city_idx", "state", "city")
 
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Every city with its 0-based position in declared order.
+RUN_CITIES_SQL = r"""
+SELECT city_idx, state, abbrev, city, state_ord, city_ord, postal_code,
+       (row_number() OVER (ORDER BY state_ord, city_ord, city_idx) - 1)::BIGINT AS run_idx
+FROM geo_cities
+"""
+
+# Slot or reserve role of each subcategory per city (quota 5).
+SUBCATEGORY_ROLES_SQL = r"""
+WITH subs AS (SELECT DISTINCT category, sub_ord, label, path FROM subcategories),
+n AS (SELECT category, count(*) AS n FROM subs GROUP BY category),
+grid AS (
+  SELECT s.category, g.city_idx, s.sub_ord, s.label,
+         CASE WHEN n.n > 5 AND s.sub_ord = g.city_idx % n.n THEN 'reserve' ELSE 'slot' END AS role
+  FROM geo_cities g CROSS JOIN subs s JOIN n USING (category))
+SELECT category, city_idx, sub_ord, label, role,
+       CASE WHEN role = 'slot'
+            THEN (row_number() OVER (PARTITION BY category, city_idx, role ORDER BY sub_ord) - 1)::INT END AS slot
+FROM grid
+"""
+
+# Marketplace category-page URLs, pages 1 to 5.
+CATEGORY_PAGE_URLS_SQL = r"""
+WITH subs AS (SELECT DISTINCT category, sub_ord, label, path FROM subcategories)
+SELECT s.category, g.city_idx, s.sub_ord, p.page::INT AS page,
+       'https://market.example/c/' || s.path || '?location='
+         || url_encode(CASE WHEN g.postal_code IS NULL THEN g.state ELSE g.city || ', ' || g.postal_code END)
+         || CASE WHEN p.page > 1 THEN '&page=' || p.page::VARCHAR ELSE '' END AS url
+FROM geo_cities g CROSS JOIN subs s CROSS JOIN range(1, 6) AS p(page)
+"""
+
+# Directory search-page URLs under each category's crawl preset.
+SEARCH_PAGE_URLS_SQL = r"""
+WITH conf(category, preset, pages, first_only) AS (
+  VALUES ('cycling_outdoors', 'strict', 3, false), ('pottery_ceramics', 'hinted', 3, false),
+         ('tea_coffee', 'lenient', 4, true)),
+terms AS (
+  SELECT DISTINCT t.category, t.term_ord, t.term, c.pages
+  FROM search_terms t JOIN conf c USING (category)
+  WHERE NOT c.first_only OR t.term_ord = 0)
+SELECT t.category, g.city_idx, g.state, g.city, t.term_ord, p.page::INT AS page,
+       'https://finder.example/search?find_desc=' || replace(url_encode(t.term), '%20', '+')
+         || '&find_loc=' || replace(url_encode(g.city || ', ' || g.state), '%20', '+')
+         || CASE WHEN p.page > 0 THEN '&start=' || (10 * p.page)::VARCHAR ELSE '' END AS url
+FROM geo_cities g CROSS JOIN terms t CROSS JOIN LATERAL range(0, t.pages) AS p(page)
+"""
