@@ -25,4 +25,15 @@ ORACLE_SQL = {
     "normalize_images": cleaning.FULL_SIZE_IMAGES_SQL,
     "shop_locations": listings.SELLER_LOCATIONS_SQL,
     "capture_yield": pages.CAPTURE_YIELD_SQL,
+    "filter_names": listings.BLOCKED_NAMES_SQL,
+    "resolve_untagged": listings.UNTAGGED_VERDICTS_SQL,
+    "require_fields": listings.MISSING_FIELDS_SQL,
+    "merge_sources": listings.MERGED_ROWS_SQL,
+    "sort_by_dimension": listings.DECLARED_ORDER_POSITIONS_SQL,
+    "fill_quota": listings.FIRST_COMPLETE_PER_CITY_SQL,
+    "to_marketplace_rows": listings.MARKETPLACE_ROWS_SQL,
+    "directory_coverage": listings.STATE_COVERAGE_SQL,
+    "limit_work": listings.TRIAL_WORK_SQL,
+    "pending_work": work.PENDING_ITEMS_SQL,
+    "resume_pending_work": work.RESUMABLE_CITIES_SQL,
 }

@@ -341,3 +341,166 @@ SELECT category, shop, min(o) AS first_ord,
        list({'state': state, 'city': city} ORDER BY o) AS locations
 FROM pairs GROUP BY category, shop
 """
+
+# Name verdicts under each category's keyword and suffix rules.
+BLOCKED_NAMES_SQL = r"""
+WITH rules AS (
+  SELECT DISTINCT category, lower(trim(kind)) AS kind, lower(trim(keyword)) AS kw FROM screen_rules),
+d AS (
+  SELECT row_ord, category, lower(business_name) AS n,
+         category IN ('cycling_outdoors', 'pottery_ceramics') AS suffix_rule
+  FROM prior_directory),
+by_kw AS (
+  SELECT d.row_ord, min(r.kw) AS k FROM d JOIN rules r
+    ON r.category = d.category AND r.kind = 'name_keyword' AND contains(d.n, r.kw) GROUP BY d.row_ord),
+by_suffix AS (
+  SELECT d.row_ord, min(r.kw) AS k FROM d JOIN rules r
+    ON r.category = d.category AND r.kind = 'name_suffix' AND d.suffix_rule AND ends_with(rtrim(d.n), r.kw)
+  GROUP BY d.row_ord)
+SELECT d.row_ord, coalesce(k.k, s.k) IS NOT NULL AS rejected, coalesce(k.k, s.k) AS reason
+FROM d LEFT JOIN by_kw k USING (row_ord) LEFT JOIN by_suffix s USING (row_ord)
+"""
+
+# Verdicts for rows without tags, by the category's preset.
+UNTAGGED_VERDICTS_SQL = r"""
+WITH hints AS (
+  SELECT DISTINCT category, lower(trim(keyword)) AS kw FROM screen_rules WHERE lower(trim(kind)) = 'name_hint'),
+hit AS (
+  SELECT d.row_ord FROM prior_directory d JOIN hints h
+    ON h.category = d.category AND contains(lower(d.business_name), h.kw) GROUP BY d.row_ord)
+SELECT d.row_ord,
+       CASE d.category WHEN 'cycling_outdoors' THEN false
+                       WHEN 'pottery_ceramics' THEN h.row_ord IS NOT NULL
+                       WHEN 'tea_coffee' THEN h.row_ord IS NOT NULL
+                       ELSE true END AS accepted
+FROM prior_directory d LEFT JOIN hit h USING (row_ord)
+"""
+
+# Required fields each stored row lacks under its category's preset.
+MISSING_FIELDS_SQL = r"""
+WITH f AS (
+  SELECT row_ord, category,
+         phone IS NULL OR trim(phone) = '' OR trim(phone) = 'N/A' AS no_phone,
+         website IS NULL OR trim(website) = '' OR trim(website) = 'N/A' AS no_website,
+         business_image_url IS NULL OR trim(business_image_url) = '' OR trim(business_image_url) = 'N/A'
+           OR length(trim(business_image_url)) < 5 OR contains(business_image_url, 'default_avatar') AS no_image
+  FROM prior_directory),
+m AS (
+  SELECT row_ord,
+         CASE WHEN category IN ('cycling_outdoors', 'pottery_ceramics') THEN
+                list_filter([CASE WHEN no_phone THEN 'phone' END, CASE WHEN no_website THEN 'website' END,
+                             CASE WHEN no_image THEN 'business_image_url' END], lambda x: x IS NOT NULL)
+              WHEN category = 'tea_coffee' THEN
+                list_filter([CASE WHEN no_phone THEN 'phone' END, CASE WHEN no_website THEN 'website' END],
+                            lambda x: x IS NOT NULL)
+              ELSE list_filter([CASE WHEN no_phone THEN 'phone' END], lambda x: x IS NOT NULL) END AS missing
+  FROM f)
+SELECT row_ord, missing, len(missing) = 0 AS complete FROM m
+"""
+
+# Rows kept by the merge of other sources and directory-site rows.
+MERGED_ROWS_SQL = r"""
+WITH d AS (
+  SELECT *, lower(trim(source)) AS src,
+         CASE category WHEN 'pottery_ceramics' THEN 'hinted' WHEN 'tea_coffee' THEN 'lenient' ELSE 'strict' END AS preset
+  FROM prior_directory),
+picked AS (
+  SELECT row_ord, category, profile_url, preset, 0 AS part FROM d
+  WHERE src IS DISTINCT FROM 'finder.example'
+    AND ((preset IN ('lenient', 'hinted') AND src = 'market.example')
+         OR (preset = 'strict' AND source IS NOT NULL AND trim(source) <> ''))
+  UNION ALL
+  SELECT row_ord, category, profile_url, preset, 1 FROM d WHERE src = 'finder.example'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category, profile_url ORDER BY part, row_ord) AS rn,
+         profile_url IS NULL OR trim(profile_url) = '' AS blank
+  FROM picked)
+SELECT row_ord, category FROM ranked WHERE preset = 'lenient' OR blank OR rn = 1
+"""
+
+# Directory-site rows in declared state and city order.
+DECLARED_ORDER_POSITIONS_SQL = r"""
+WITH states AS (SELECT state, min(state_ord) AS state_ord FROM geo_cities GROUP BY state),
+r AS (
+  SELECT d.row_ord, d.category, coalesce(s.state_ord, 99)::INT AS state_rank, coalesce(g.city_ord, 99)::INT AS city_rank
+  FROM prior_directory d
+  LEFT JOIN states s ON s.state = d.state
+  LEFT JOIN geo_cities g ON g.state = d.state AND g.city = d.city
+  WHERE lower(trim(d.source)) = 'finder.example'),
+p AS (
+  SELECT *, (row_number() OVER (PARTITION BY category ORDER BY state_rank, city_rank, row_ord) - 1)::BIGINT AS position
+  FROM r)
+SELECT row_ord, category, state_rank, city_rank, position,
+       min(position) OVER (PARTITION BY category, state_rank) AS state_start
+FROM p
+"""
+
+# The first three complete directory-site rows per city.
+FIRST_COMPLETE_PER_CITY_SQL = r"""
+WITH c AS (
+  SELECT row_ord, category, state, city,
+         NOT (phone IS NULL OR trim(phone) = '' OR trim(phone) = 'N/A')
+         AND (category = 'tea_coffee' OR category NOT IN ('cycling_outdoors', 'pottery_ceramics')
+              OR NOT (business_image_url IS NULL OR trim(business_image_url) = '' OR trim(business_image_url) = 'N/A'
+                      OR length(trim(business_image_url)) < 5 OR contains(business_image_url, 'default_avatar')))
+         AND (category NOT IN ('cycling_outdoors', 'pottery_ceramics', 'tea_coffee')
+              OR NOT (website IS NULL OR trim(website) = '' OR trim(website) = 'N/A')) AS ok
+  FROM prior_directory WHERE lower(trim(source)) = 'finder.example'),
+r AS (SELECT *, (row_number() OVER (PARTITION BY category, state, city ORDER BY row_ord) - 1)::INT AS rank
+      FROM c WHERE ok)
+SELECT row_ord, category, state, city, rank FROM r WHERE rank < 3
+"""
+
+# Stored marketplace rows in published form.
+MARKETPLACE_ROWS_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS p FROM prior_marketplace)
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY row_ord) - 1)::BIGINT AS ord, state, city,
+       CASE WHEN trim(store_name) = '' THEN NULL ELSE store_name END AS store_name,
+       CASE WHEN trim(item_description) = '' THEN NULL ELSE item_description END AS item_description,
+       CASE WHEN regexp_matches(p, '^[+-]?(\d+(\.\d*)?|\.\d+)$') THEN TRY_CAST(p AS DECIMAL(18,2)) END AS price,
+       price AS price_raw,
+       CASE WHEN regexp_matches(trim(star_rating), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+            THEN printf('%.2f', trim(star_rating)::DOUBLE)::DOUBLE END AS star_rating,
+       CASE WHEN trim(product_url) = '' THEN NULL ELSE product_url END AS product_url,
+       CASE WHEN trim(product_photo_url) = '' THEN NULL ELSE product_photo_url END AS product_photo_url
+FROM m
+"""
+
+# Per state: cities, filled cities, rows held and misplaced rows.
+STATE_COVERAGE_SQL = r"""
+WITH held AS (
+  SELECT state, city, count(*) AS held FROM prior_directory
+  WHERE category = 'cycling_outdoors' AND lower(trim(source)) = 'finder.example' GROUP BY ALL),
+per_city AS (
+  SELECT g.state, g.city, coalesce(h.held, 0) AS held FROM geo_cities g
+  LEFT JOIN held h ON h.state = g.state AND h.city = g.city),
+aliases AS (SELECT lower(city) AS city_key, min(address_alias) AS address_alias FROM city_exceptions GROUP BY 1),
+bad AS (
+  SELECT d.state, count(*) AS misplaced FROM prior_directory d LEFT JOIN aliases a ON lower(d.city) = a.city_key
+  WHERE d.category = 'cycling_outdoors' AND lower(trim(d.source)) = 'finder.example'
+    AND d.address IS NOT NULL AND trim(d.address) <> ''
+    AND NOT coalesce(contains(lower(d.address), coalesce(a.address_alias, lower(d.city))), false)
+  GROUP BY d.state)
+SELECT 'cycling_outdoors' AS category, p.state, count(*)::BIGINT AS cities,
+       count(*) FILTER (WHERE p.held >= 3)::BIGINT AS filled, sum(p.held)::BIGINT AS rows,
+       coalesce(any_value(b.misplaced), 0)::BIGINT AS misplaced
+FROM per_city p LEFT JOIN bad b USING (state)
+GROUP BY p.state
+"""
+
+# Trial-run work lists: five cities, the first state, ten sellers.
+TRIAL_WORK_SQL = r"""
+WITH cities AS (
+  SELECT 'city' AS item_type, (row_number() OVER (ORDER BY city_idx) - 1)::INT AS rank, city_idx::VARCHAR AS item
+  FROM geo_cities ORDER BY city_idx LIMIT 5),
+st AS (
+  SELECT 'state' AS item_type, (row_number() OVER (ORDER BY city_idx) - 1)::INT AS rank, city_idx::VARCHAR AS item
+  FROM geo_cities WHERE state_ord = (SELECT min(state_ord) FROM geo_cities)),
+shops AS (
+  SELECT trim(store_name) AS shop, min(row_ord) AS first FROM prior_marketplace
+  WHERE store_name IS NOT NULL AND trim(store_name) <> '' GROUP BY 1),
+top AS (SELECT 'shop' AS item_type, (row_number() OVER (ORDER BY first, shop) - 1)::INT AS rank, shop AS item
+        FROM shops ORDER BY first, shop LIMIT 10)
+SELECT * FROM cities UNION ALL SELECT * FROM st UNION ALL SELECT * FROM top
+"""

@@ -203,3 +203,38 @@ SELECT t.category, g.city_idx, g.state, g.city, t.term_ord, p.page::INT AS page,
          || CASE WHEN p.page > 0 THEN '&start=' || (10 * p.page)::VARCHAR ELSE '' END AS url
 FROM geo_cities g CROSS JOIN terms t CROSS JOIN LATERAL range(0, t.pages) AS p(page)
 """
+
+# City and seller work items not committed yet.
+PENDING_ITEMS_SQL = r"""
+WITH cats AS (SELECT * FROM (VALUES ('cycling_outdoors'), ('pottery_ceramics'), ('tea_coffee')) v(category)),
+stages AS (SELECT * FROM (VALUES ('directory'), ('marketplace'), ('repair')) v(stage)),
+done AS (
+  SELECT DISTINCT category, stage, lower(trim(state)) AS s, lower(trim(city)) AS c FROM progress
+  WHERE committed_at IS NOT NULL),
+shops AS (
+  SELECT DISTINCT m.category, trim(m.store_name) AS item FROM prior_marketplace m JOIN cats USING (category)
+  WHERE m.store_name IS NOT NULL AND trim(m.store_name) <> '')
+SELECT k.category, st.stage, g.city_idx::VARCHAR AS item
+FROM cats k CROSS JOIN stages st CROSS JOIN geo_cities g
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.category = k.category AND d.stage = st.stage
+                  AND d.s = lower(trim(g.state)) AND d.c = lower(trim(g.city)))
+UNION ALL
+SELECT s.category, 'shops', s.item FROM shops s
+WHERE NOT EXISTS (SELECT 1 FROM progress p WHERE p.category = s.category AND p.stage = 'shops'
+                  AND p.shop_name = s.item AND p.committed_at IS NOT NULL)
+"""
+
+# City work items not committed yet, over every category in progress.
+RESUMABLE_CITIES_SQL = r"""
+WITH cats AS (
+  SELECT category FROM (VALUES ('cycling_outdoors'), ('pottery_ceramics'), ('tea_coffee')) v(category)
+  UNION SELECT DISTINCT category FROM progress),
+stages AS (SELECT * FROM (VALUES ('directory'), ('marketplace'), ('repair')) v(stage)),
+done AS (
+  SELECT DISTINCT category, stage, lower(trim(state)) AS s, lower(trim(city)) AS c FROM progress
+  WHERE committed_at IS NOT NULL)
+SELECT k.category, st.stage, g.city_idx, g.state, g.city
+FROM cats k CROSS JOIN stages st CROSS JOIN geo_cities g
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.category = k.category AND d.stage = st.stage
+                  AND d.s = lower(trim(g.state)) AND d.c = lower(trim(g.city)))
+"""
