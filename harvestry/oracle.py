@@ -36,4 +36,6 @@ ORACLE_SQL = {
     "limit_work": listings.TRIAL_WORK_SQL,
     "pending_work": work.PENDING_ITEMS_SQL,
     "resume_pending_work": work.RESUMABLE_CITIES_SQL,
+    "to_directory_rows": listings.DIRECTORY_ROWS_SQL,
+    "type_for_publish": cleaning.PUBLISH_TYPES_SQL,
 }

@@ -176,3 +176,19 @@ SELECT dataset, row_ord, raw,
             THEN NULL ELSE v END AS url
 FROM u
 """
+
+# Published price and rating columns typed by name.
+PUBLISH_TYPES_SQL = r"""
+WITH r AS (
+  SELECT 'directory' AS dataset, row_ord, NULL::VARCHAR AS price, star_rating FROM prior_directory
+  UNION ALL
+  SELECT 'marketplace', row_ord, price, star_rating FROM prior_marketplace),
+p AS (SELECT *, regexp_replace(replace(replace(price, '$', ''), ',', ''), '^\s+|\s+$', '', 'g') AS s,
+             CASE WHEN regexp_matches(trim(star_rating), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+                  THEN trim(star_rating)::DOUBLE END AS rating FROM r)
+SELECT dataset, row_ord,
+       CASE WHEN regexp_matches(s, '^[+-]?(\d+(\.\d*)?|\.\d+)$') THEN TRY_CAST(s AS DECIMAL(18,2)) END AS price,
+       rating AS star_rating,
+       CASE WHEN rating IS NULL THEN 'N/A' ELSE rating::VARCHAR END AS rating_text
+FROM p
+"""

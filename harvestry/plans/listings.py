@@ -504,3 +504,25 @@ top AS (SELECT 'shop' AS item_type, (row_number() OVER (ORDER BY first, shop) -
         FROM shops ORDER BY first, shop LIMIT 10)
 SELECT * FROM cities UNION ALL SELECT * FROM st UNION ALL SELECT * FROM top
 """
+
+# Stored directory-site rows in published form.
+DIRECTORY_ROWS_SQL = r"""
+WITH d AS (
+  SELECT *, trim(regexp_replace(address, '^\s*(?i:open until|closed now).*?\d[\d:.]*\s*(?i:[ap]m)\b\s*', '')) AS a,
+         replace(replace(trim(business_image_url), 'il_340x270', 'il_fullxfull'), 'il_75x75', 'il_fullxfull') AS t
+  FROM prior_directory WHERE lower(trim(source)) = 'finder.example'),
+i AS (SELECT *, CASE WHEN contains(t, ',') THEN regexp_split_to_array(trim(string_split(t, ',')[-1]), '\s+')[1]
+                     ELSE t END AS v FROM d)
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY row_ord) - 1)::BIGINT AS ord, state, city,
+       business_name,
+       CASE WHEN a IS NULL OR a = '' THEN coalesce(city, '') || ', ' || coalesce(state, '') ELSE a END AS address,
+       CASE WHEN phone IS NULL OR trim(phone) IN ('', 'N/A') THEN 'N/A' ELSE phone END AS phone,
+       CASE WHEN regexp_matches(trim(star_rating), '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+            THEN printf('%.2f', trim(star_rating)::DOUBLE)::DOUBLE END AS star_rating,
+       CASE WHEN website IS NULL OR trim(website) IN ('', 'N/A') THEN 'N/A' ELSE website END AS website,
+       profile_url,
+       CASE WHEN v IS NULL OR trim(v) = '' OR trim(v) = 'N/A' OR length(v) < 5 OR contains(v, 'default_avatar')
+            THEN NULL ELSE v END AS business_image_url,
+       'finder.example' AS source
+FROM i
+"""
