@@ -50,3 +50,16 @@ def rank_within(df: DataFrame, keys: list[str], order: list, name: str, limit: i
         out = out.filter(F.col("_rn") <= F.lit(limit))
     return out.withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn")
 
+
+
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over every core before a per-group Python step.
+
+    Adaptive execution merges shuffle partitions by bytes, which puts a few MB of
+    small groups into one task; a Python fold costs CPU per group, not per byte.
+    An explicit partition count is kept as is, and a ``groupBy`` on the same keys
+    reuses this partitioning, so this adds no shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *[F.col(k) for k in keys])

@@ -38,4 +38,5 @@ ORACLE_SQL = {
     "resume_pending_work": work.RESUMABLE_CITIES_SQL,
     "to_directory_rows": listings.DIRECTORY_ROWS_SQL,
     "type_for_publish": cleaning.PUBLISH_TYPES_SQL,
+    "allocate_unique": listings.SEQUENTIAL_FIRST_PICKS_SQL,
 }

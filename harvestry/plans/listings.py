@@ -526,3 +526,26 @@ SELECT category, (row_number() OVER (PARTITION BY category ORDER BY row_ord) - 1
        'finder.example' AS source
 FROM i
 """
+
+# Sequential allocation: cities in order, each taking its first product no earlier city took.
+SEQUENTIAL_FIRST_PICKS_SQL = r"""
+WITH RECURSIVE cand AS (
+  SELECT m.category, g.city_idx, m.product_url, m.row_ord
+  FROM prior_marketplace m JOIN geo_cities g ON g.state = m.state AND g.city = m.city
+  WHERE m.product_url IS NOT NULL),
+ordered AS (
+  SELECT category, city_idx, row_number() OVER (PARTITION BY category ORDER BY city_idx) AS k
+  FROM (SELECT DISTINCT category, city_idx FROM cand)),
+walk(category, k, city_idx, taken, product_url, row_ord) AS (
+  SELECT DISTINCT category, 0::BIGINT, NULL::BIGINT, []::VARCHAR[], NULL::VARCHAR, NULL::BIGINT FROM cand
+  UNION ALL
+  SELECT o.category, o.k, o.city_idx,
+         CASE WHEN p.product_url IS NULL THEN w.taken ELSE list_append(w.taken, p.product_url) END,
+         p.product_url, p.row_ord
+  FROM walk w JOIN ordered o ON o.category = w.category AND o.k = w.k + 1
+  LEFT JOIN LATERAL (
+    SELECT c.product_url, c.row_ord FROM cand c
+    WHERE c.category = o.category AND c.city_idx = o.city_idx AND NOT list_contains(w.taken, c.product_url)
+    ORDER BY c.row_ord LIMIT 1) p ON true)
+SELECT category, city_idx, product_url, row_ord FROM walk WHERE product_url IS NOT NULL
+"""
