@@ -71,6 +71,11 @@ def choose_captures(captures: DataFrame) -> DataFrame:
     )
 
 
+def parse_partitions(spark) -> int:
+    """Partitions for page tables that feed HTML parsing: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: bool = False,
                urls: DataFrame | None = None) -> DataFrame:
     """One row per URL with the earliest usable capture's html (NULL when none is usable).
@@ -86,5 +91,12 @@ def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: boo
     if usable_only:
         chosen = chosen.filter("usable")
     html = captures.filter(usable(captures)).select(F.col("page_id").alias("_pid"), "html")
-    with_html = chosen.join(html, chosen["page_id"] == html["_pid"], "left").drop("_pid")
+    # Both sides are hash-partitioned on the capture id with an explicit count: the join
+    # needs exactly this shuffle anyway, and the count keeps adaptive execution from
+    # merging the partitions by bytes, so the HTML parsing that follows runs on every core.
+    # The HTML side has no size bound, so it is never broadcast: the hint asks for a
+    # sort-merge join, which spills instead of holding pages in memory.
+    parts = parse_partitions(captures.sparkSession)
+    with_html = chosen.repartition(parts, "page_id").join(
+        html.repartition(parts, "_pid").hint("merge"), F.col("page_id") == F.col("_pid"), "left").drop("_pid")
     return with_html.select("url", "kind", "category", "page_id", "attempt", "fetched_at", "html", "usable")
