@@ -63,3 +63,20 @@ def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *[F.col(k) for k in keys])
+
+
+def for_each(df: DataFrame, column: str, values) -> DataFrame:
+    """Repeat each row once per value of a short list of run settings (categories, stages).
+
+    Work grids are cities x run settings; the list comes from a small dimension or the
+    caller, so the rows grow with the crawl plan, never with captured data.
+    """
+    values = list(values)
+    if not values:
+        return df.limit(0).withColumn(column, F.lit(None).cast("string"))
+    return df.withColumn(column, F.explode(F.array(*[F.lit(v) for v in values])))
+
+
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct values of one column of a small dimension table, sorted."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)

@@ -11,7 +11,7 @@ from harvestry.functions import text as tx
 from harvestry.functions.presets import preset_name_col
 from harvestry.operators import merge as mg
 from harvestry.operators.allocation import allocate_unique as allocate
-from harvestry.operators.ordinal import rank_within, sequence_within
+from harvestry.operators.ordinal import distinct_values, for_each, rank_within, sequence_within
 from harvestry.sources.tables import Tables
 
 QUOTA = 3
@@ -123,7 +123,8 @@ def fill_quota(spark: SparkSession, folder: str) -> DataFrame:
 def held_per_city(t: Tables, categories: DataFrame, quota: int = QUOTA) -> DataFrame:
     """Rows held and still needed per (category, geo city), including cities with none."""
     held = _directory_site_rows(t).groupBy("category", "state", "city").agg(F.count(F.lit(1)).alias("held"))
-    grid = categories.crossJoin(t.geo_cities.select("city_idx", "state", "city"))
+    grid = for_each(t.geo_cities.select("city_idx", "state", "city"), "category",
+                    distinct_values(categories, "category"))
     out = grid.join(held, ["category", "state", "city"], "left").withColumn(
         "held", F.coalesce("held", F.lit(0)).cast("long"))
     return out.withColumn("needed", F.greatest(F.lit(quota) - F.col("held"), F.lit(0)).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harvestry.functions import checks
 from harvestry.functions import text as tx
 from harvestry.functions.presets import PRESET_BY_CATEGORY, PRESETS
-from harvestry.operators.ordinal import sequence_within
+from harvestry.operators.ordinal import distinct_values, for_each, sequence_within
 from harvestry.sources.tables import Tables
 
 MARKETPLACE_PAGES = 5
@@ -51,7 +51,7 @@ def search_requests(t: Tables, categories: dict[str, str], cities: DataFrame | N
     if cities is None:
         geo = checks.with_alias(t.geo_cities.select("city_idx", "state", "city"),
                                 checks.city_aliases(t.city_exceptions))
-        grid = geo.crossJoin(terms)
+        grid = for_each(geo, "category", categories).join(terms, "category")
     else:
         geo = checks.with_alias(cities.select("category", "city_idx", "state", "city"),
                                 checks.city_aliases(t.city_exceptions))
@@ -80,7 +80,8 @@ def slot_plan(t: Tables, quota: int = SLOT_QUOTA) -> DataFrame:
     """Per (category, city, subcategory): role "slot" (with 0-based slot) or "reserve"."""
     subs = t.subcategories.distinct()
     n = subs.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    grid = t.geo_cities.select("city_idx").crossJoin(subs.join(n, "category"))
+    grid = for_each(t.geo_cities.select("city_idx"), "category", distinct_values(subs, "category")).join(
+        subs.join(n, "category"), "category")
     reserve = (F.col("n") > quota) & (F.col("sub_ord") == F.pmod(F.col("city_idx"), F.col("n")))
     staged = grid.withColumn("role", F.when(reserve, F.lit("reserve")).otherwise(F.lit("slot")))
     w = Window.partitionBy("category", "city_idx", "role").orderBy("sub_ord")
@@ -99,7 +100,8 @@ def category_page_requests(t: Tables) -> DataFrame:
     subs = t.subcategories.distinct()
     location = F.when(F.col("postal_code").isNull(), F.col("state")).otherwise(
         F.concat_ws(", ", "city", "postal_code"))
-    grid = geo.crossJoin(subs).withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(MARKETPLACE_PAGES))))
+    grid = for_each(geo, "category", distinct_values(subs, "category")).join(subs, "category").withColumn(
+        "page", F.explode(F.sequence(F.lit(1), F.lit(MARKETPLACE_PAGES))))
     paging = F.when(F.col("page") > 1, F.concat(F.lit("&page="), F.col("page").cast("string"))).otherwise(F.lit(""))
     url = F.concat(F.lit("https://market.example/c/"), F.col("path"), F.lit("?location="),
                    tx.percent_encode(location), paging)
@@ -119,11 +121,9 @@ def _committed(progress: DataFrame) -> DataFrame:
 def pending_cities(t: Tables, categories: list[str], stages=CITY_STAGES) -> DataFrame:
     """Geo cities not yet committed, per (category, city stage)."""
     spark = t.spark
-    work = spark.createDataFrame([(c, s) for c in categories for s in stages], "category string, stage string")
     p = t.progress
-    extra = p.select("category").distinct().crossJoin(spark.createDataFrame([(s,) for s in stages], "stage string"))
-    work = work.unionByName(extra).distinct()
-    grid = work.crossJoin(t.geo_cities.select("city_idx", "state", "city"))
+    every = sorted(set(categories) | set(distinct_values(p, "category")))
+    grid = for_each(for_each(t.geo_cities.select("city_idx", "state", "city"), "category", every), "stage", stages)
     done = _committed(p).select(
         "category", "stage",
         F.lower(tx.strip_ws("state")).alias("_s"), F.lower(tx.strip_ws("city")).alias("_c")).distinct()
