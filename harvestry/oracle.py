@@ -39,4 +39,6 @@ ORACLE_SQL = {
     "to_directory_rows": listings.DIRECTORY_ROWS_SQL,
     "type_for_publish": cleaning.PUBLISH_TYPES_SQL,
     "allocate_unique": listings.SEQUENTIAL_FIRST_PICKS_SQL,
+    "scan_listings": listings.CATEGORY_ROWS_SQL,
+    "upsert_metadata": reports.UPSERTED_METADATA_SQL,
 }

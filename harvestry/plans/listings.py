@@ -550,3 +550,10 @@ walk(category, k, city_idx, taken, product_url, row_ord) AS (
     ORDER BY c.row_ord LIMIT 1) p ON true)
 SELECT category, city_idx, product_url, row_ord FROM walk WHERE product_url IS NOT NULL
 """
+
+# One category's stored directory rows, repeats included.
+CATEGORY_ROWS_SQL = r"""
+SELECT row_ord, category, state, city, business_name, address, phone, star_rating, website, profile_url,
+       business_image_url, source
+FROM prior_directory WHERE category = 'cycling_outdoors'
+"""

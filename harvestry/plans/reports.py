@@ -174,3 +174,11 @@ SELECT c.category, c.category_ord,
        meta.src[1] AS marketplace_source
 FROM categories c LEFT JOIN d USING (category) LEFT JOIN m USING (category) LEFT JOIN meta USING (category)
 """
+
+# Metadata with one category's date, source and marketplace row count replaced.
+UPSERTED_METADATA_SQL = r"""
+SELECT category, date_extracted, source, row_count FROM run_metadata WHERE category <> 'cycling_outdoors'
+UNION ALL
+SELECT 'cycling_outdoors', current_date, 'market.example',
+       (SELECT count(*) FROM prior_marketplace WHERE category = 'cycling_outdoors')
+"""
