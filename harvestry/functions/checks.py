@@ -23,7 +23,7 @@ def city_aliases(city_exceptions: DataFrame) -> DataFrame:
     folded = city_exceptions.groupBy(F.lower(F.col("city")).alias("city_key")).agg(
         F.min(F.struct("city", "address_alias", "search_location")).alias("x")
     ).select("city_key", "x.address_alias", "x.search_location")
-    return checked_broadcast(folded, "city_exceptions#folded#" + str(id(city_exceptions)))
+    return checked_broadcast(folded, "city_exceptions#folded")
 
 
 def with_alias(df: DataFrame, aliases: DataFrame, city: str = "city") -> DataFrame:

@@ -41,13 +41,15 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
 def checked_broadcast(df: DataFrame, key: str, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is within ``limit``.
 
-    The count is taken once per ``key`` (a path) and remembered. A table over the
-    limit is returned unhinted and joins by shuffle.
+    The count is taken once per ``key`` and plan (``semanticHash``) and remembered,
+    so the same table read again is not counted again while a different folder or
+    derivation is. A table over the limit is returned unhinted and joins by shuffle.
     """
-    size = _dimension_sizes.get(key)
+    cache_key = f"{key}#{df.semanticHash()}"
+    size = _dimension_sizes.get(cache_key)
     if size is None:
         size = df.count()
-        _dimension_sizes[key] = size
+        _dimension_sizes[cache_key] = size
     return F.broadcast(df) if size <= limit else df
 
 
