@@ -37,17 +37,19 @@ def batch_candidates(captures: DataFrame) -> DataFrame:
         F.min(F.when(F.col("usable"), F.struct("fetched_at", "attempt", "page_id"))).alias("best"),
     )
     html = captures.filter(pg.usable(captures)).select(F.col("page_id").alias("_pid"), "html")
-    return keys.join(html, keys["best.page_id"] == html["_pid"], "left").drop("_pid")
+    return keys.join(html.hint("merge"), F.col("best.page_id") == F.col("_pid"), "left").drop("_pid")
 
 
 def compact(spark: SparkSession, out: str) -> DataFrame:
     """Per URL across all batches: the same row the batch page scan gives."""
     cand = spark.read.schema(CANDIDATES).parquet(f"{out}/candidates")
     per_url = cand.groupBy("url").agg(F.min("first").alias("first"), F.min("best").alias("best"))
+    # Both sides come from the same files: the HTML side's key columns get their own
+    # names so the join condition and the result never confuse the two ``url`` columns.
     html = cand.filter(F.col("best").isNotNull()).select(
-        "url", F.col("best.page_id").alias("_pid"), "html").dropDuplicates(["url", "_pid"])
-    joined = per_url.join(html, (per_url["url"] == html["url"]) & (per_url["best.page_id"] == html["_pid"]),
-                          "left").drop(html["url"])
+        F.col("url").alias("_url"), F.col("best.page_id").alias("_pid"), "html").dropDuplicates(["_url", "_pid"])
+    joined = per_url.join(html, (F.col("url") == F.col("_url")) & (F.col("best.page_id") == F.col("_pid")),
+                          "left").drop("_url", "_pid")
     return joined.select(
         "url", F.col("first.kind").alias("kind"), F.col("first.category").alias("category"),
         F.col("best.page_id").alias("page_id"), F.col("best.attempt").alias("attempt"),
@@ -74,7 +76,7 @@ def publish(spark: SparkSession, out: str) -> DataFrame:
     result = compact(spark, out)
     version = len(pathutil.list_dirs(spark, f"{out}/pages"))
     path = f"{out}/pages/v={version}"
-    result.repartition("url").write.mode("overwrite").parquet(path)
+    result.sortWithinPartitions("url").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
