@@ -1,6 +1,6 @@
 """Reference SQL by query name, for checking the Spark jobs against DuckDB."""
 
-from harvestry.plans import cleaning, listings, pages, reports, work
+from harvestry.plans import cleaning, listings, pages, repair, reports, work
 
 ORACLE_SQL = {
     "normalize_prices": cleaning.NORMALIZED_PRICES_SQL,
@@ -41,4 +41,7 @@ ORACLE_SQL = {
     "allocate_unique": listings.SEQUENTIAL_FIRST_PICKS_SQL,
     "scan_listings": listings.CATEGORY_ROWS_SQL,
     "upsert_metadata": reports.UPSERTED_METADATA_SQL,
+    "flag_closed": pages.CLOSED_PAGES_SQL,
+    "publish_catalog": reports.PUBLISHED_ROWS_SQL,
+    "merge_directory_sources": repair.MERGED_DIRECTORY_SQL,
 }

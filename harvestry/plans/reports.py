@@ -14,7 +14,7 @@ from harvestry.functions import text as tx
 from harvestry.functions.presets import preset_name_col
 from harvestry.operators import extract as ex
 from harvestry.operators import pages as pg
-from harvestry.plans.cleaning import rating_for_publish
+from harvestry.plans.cleaning import PUBLISH_TYPES_SQL, rating_for_publish
 from harvestry.plans.listings import find_misplaced_rows
 from harvestry.session import scratch_path
 from harvestry.sources import listings as ls
@@ -182,3 +182,13 @@ UNION ALL
 SELECT 'cycling_outdoors', current_date, 'market.example',
        (SELECT count(*) FROM prior_marketplace WHERE category = 'cycling_outdoors')
 """
+
+# Typed rows of every declared category with its dataset title.
+PUBLISHED_ROWS_SQL = r"""
+WITH typed AS (""" + PUBLISH_TYPES_SQL + r"""),
+labels AS (SELECT category, substr(replace(name, '/', '-'), 1, 31) AS title FROM categories),
+src AS (SELECT 'directory' AS dataset, row_ord, category, NULL::VARCHAR AS price_raw FROM prior_directory
+        UNION ALL SELECT 'marketplace', row_ord, category, price FROM prior_marketplace)
+SELECT s.dataset, s.category, l.title, s.row_ord, t.price, s.price_raw, t.star_rating, t.rating_text
+FROM src s JOIN labels l USING (category) JOIN typed t USING (dataset, row_ord)
+"""
