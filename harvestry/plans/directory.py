@@ -9,7 +9,6 @@ table (upserted) and the progress table (one committed row per city).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from harvestry.operators import pages as pg
 from harvestry.operators.ordinal import sequence_within
 from harvestry.plans.listings import held_per_city
 from harvestry.plans.work import search_requests
-from harvestry.session import materialize
+from harvestry.session import materialize, reuse
 from harvestry.sources.tables import Tables
 
 
@@ -59,8 +58,7 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
     the profile URLs treated as already present.
     """
     requests = search_requests(t, presets, cities)
-    pages = pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    pages = reuse(pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True))
     cards = dr.raw_cards(pages.filter(F.col("kind") == "search"), requests)
     status = dr.search_page_status(requests, cards)
     kept = dr.first_bad_cut(status, ["preset", "category", "city_idx", "term_ord"]).filter("kept").drop("bad", "kept")
@@ -88,7 +86,7 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
 
 def select_directory(t: Tables, presets: dict[str, str]) -> DataFrame:
     """Flagged candidates (examined, selected) for every crawled category."""
-    screened = screened_candidates(t, presets).cache()
+    screened = reuse(screened_candidates(t, presets))
     unique = [c for c, p in presets.items() if PRESETS[p].unique]
     plain = [c for c, p in presets.items() if not PRESETS[p].unique]
     parts = []

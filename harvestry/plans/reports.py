@@ -16,7 +16,7 @@ from harvestry.operators import extract as ex
 from harvestry.operators import pages as pg
 from harvestry.plans.cleaning import PUBLISH_TYPES_SQL, rating_for_publish
 from harvestry.plans.listings import find_misplaced_rows
-from harvestry.session import scratch_path
+from harvestry.session import reuse, scratch_path
 from harvestry.sources import listings as ls
 from harvestry.sources.tables import Tables
 
@@ -148,7 +148,7 @@ def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     from harvestry.plans.directory import audit_records, crawl_presets, rejected_records, select_directory
 
     t = Tables(spark, folder)
-    flagged = select_directory(t, crawl_presets(t)).persist()
+    flagged = reuse(select_directory(t, crawl_presets(t)))
     rules = rl.rule_arrays(t.screen_rules)
     audit = audit_records(flagged, rules).filter("suspicious").select(
         "category", "state", "city", "name", "profile_url", "categories",

@@ -63,3 +63,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df):
+    """Keeps ``df`` for reuse by later steps of the same job.
+
+    The rows are written to the shared checkpoint folder (``materialize``) rather
+    than cached: a cached frame pins its whole query plan in the session until it
+    is unpersisted, and a lost executor would recompute the HTML parsing behind it,
+    while the written copy is read back as is.
+    """
+    return materialize(df)
