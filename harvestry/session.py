@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Intermediate tables written by materialize() are removed once no frame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -55,14 +57,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+    """Writes ``df`` as Parquet under the shared checkpoint folder and returns it read back.
 
     Used at stage boundaries of long jobs: it cuts the lineage (a lost executor
-    recomputes from the written files, not from the raw captures) and keeps the
-    logical plan small, so later steps are analysed and optimised quickly.
+    recomputes from the written files, not from the raw captures), keeps the
+    logical plan small, and, unlike an RDD checkpoint, the read-back table keeps
+    column pruning and file statistics, so a step that needs two columns of a page
+    table does not read its HTML. Every call writes a new folder of intermediate
+    data; it can be removed together with the checkpoint folder once the job is done.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def reuse(df):
