@@ -44,4 +44,5 @@ ORACLE_SQL = {
     "flag_closed": pages.CLOSED_PAGES_SQL,
     "publish_catalog": reports.PUBLISHED_ROWS_SQL,
     "merge_directory_sources": repair.MERGED_DIRECTORY_SQL,
+    "exclude_known": pages.UNKNOWN_CANDIDATES_SQL,
 }
