@@ -45,4 +45,5 @@ ORACLE_SQL = {
     "publish_catalog": reports.PUBLISHED_ROWS_SQL,
     "merge_directory_sources": repair.MERGED_DIRECTORY_SQL,
     "exclude_known": pages.UNKNOWN_CANDIDATES_SQL,
+    "clean_names": pages.CLEANED_NAMES_SQL,
 }
