@@ -46,4 +46,5 @@ ORACLE_SQL = {
     "merge_directory_sources": repair.MERGED_DIRECTORY_SQL,
     "exclude_known": pages.UNKNOWN_CANDIDATES_SQL,
     "clean_names": pages.CLEANED_NAMES_SQL,
+    "classify_categories": pages.TAG_VERDICTS_SQL,
 }
