@@ -47,4 +47,5 @@ ORACLE_SQL = {
     "exclude_known": pages.UNKNOWN_CANDIDATES_SQL,
     "clean_names": pages.CLEANED_NAMES_SQL,
     "classify_categories": pages.TAG_VERDICTS_SQL,
+    "extract_listing_sellers": pages.LISTING_SELLERS_SQL,
 }
