@@ -48,4 +48,5 @@ ORACLE_SQL = {
     "clean_names": pages.CLEANED_NAMES_SQL,
     "classify_categories": pages.TAG_VERDICTS_SQL,
     "extract_listing_sellers": pages.LISTING_SELLERS_SQL,
+    "extract_shop_profiles": pages.SHOP_PROFILES_SQL,
 }
