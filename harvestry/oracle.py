@@ -49,4 +49,5 @@ ORACLE_SQL = {
     "classify_categories": pages.TAG_VERDICTS_SQL,
     "extract_listing_sellers": pages.LISTING_SELLERS_SQL,
     "extract_shop_profiles": pages.SHOP_PROFILES_SQL,
+    "extract_structured_data": pages.STRUCTURED_FIELDS_SQL,
 }
