@@ -1,6 +1,6 @@
 """Reference SQL by query name, for checking the Spark jobs against DuckDB."""
 
-from harvestry.plans import cleaning, listings, pages, repair, reports, work
+from harvestry.plans import cleaning, listings, marketplace, pages, repair, reports, work
 
 ORACLE_SQL = {
     "normalize_prices": cleaning.NORMALIZED_PRICES_SQL,
@@ -50,4 +50,5 @@ ORACLE_SQL = {
     "extract_listing_sellers": pages.LISTING_SELLERS_SQL,
     "extract_shop_profiles": pages.SHOP_PROFILES_SQL,
     "extract_structured_data": pages.STRUCTURED_FIELDS_SQL,
+    "seller_rollup": marketplace.SELLER_ROLLUP_SQL,
 }
