@@ -51,4 +51,6 @@ ORACLE_SQL = {
     "extract_shop_profiles": pages.SHOP_PROFILES_SQL,
     "extract_structured_data": pages.STRUCTURED_FIELDS_SQL,
     "seller_rollup": marketplace.SELLER_ROLLUP_SQL,
+    "shops_to_directory": marketplace.SELLER_DIRECTORY_ROWS_SQL,
+    "build_seller_rows": marketplace.SELLER_DIRECTORY_ROWS_SQL,
 }
