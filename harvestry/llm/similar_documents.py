@@ -4,8 +4,9 @@ The join works on a token-group matrix. Documents are partitioned into groups of
 is stored as the union of its documents' tokens. A document can only have a partner in a group that holds
 enough of its tokens, so this count bounds its overlap with all members at once, and only qualifying groups
 are opened. Two facts keep the matrix small: documents with equal sets are one class, and two sets of
-similarity ``t`` share some of the first ``(1 - t) * n + COMMON`` tokens in any fixed order, so only those are
-stored. The order puts tokens last that many documents hold.
+similarity ``t`` share at least ``k`` of the first ``(1 - t) * n + k`` tokens in any fixed order, so only those
+are stored. ``k`` grows with the set, so that one passage in common opens nothing, and the order puts tokens
+last that many documents hold.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from harvestry.llm.frames import arrow_map
 from harvestry.session import materialize
 
 WIDTH, PERCENT = 5, 80
-COMMON = 3
+COMMON, COMMON_SHARE = 3, 16
 FREQUENT = 1000
 LEADERS = 3
 
@@ -67,7 +68,7 @@ def shingle_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, fr
                     if len(frequent):
                         common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
                         tokens = np.concatenate([tokens[~common], tokens[common]])
-                    firsts.append(tokens[: n - -(-percent * n // 100) + COMMON].view(np.int64))
+                    firsts.append(tokens[: n - -(-percent * n // 100) + COMMON + n // COMMON_SHARE].view(np.int64))
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
             if frequent is not None:
                 columns.append(pa.array(firsts, pa.list_(pa.int64())))
@@ -100,30 +101,33 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     documents link when their sets' intersection is at least ``percent`` hundredths of their union, and
     ``component_id`` is the smallest ``doc_id`` that links reach. Documents without words have 0 shingles and
     link with nothing. Repeated rows have equal results; a row without ``doc_id`` belongs to the component of
-    its text if another document has one, and else has a null ``component_id``.
+    its text if another document has one, and else has a null ``component_id``. Rows that share a ``doc_id`` are
+    one document with the links of all their texts.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     frequent = frequent_shingles(docs, width)
     classes = materialize(shingle_sets(docs, width, percent, frequent).where("n_shingles > 0 and doc_id is not null")
                           .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("first").alias("first")))
-    entries = classes.select(F.explode("first").alias("token"), "doc_id", F.col("n").cast("int").alias("n"))
+    entries = classes.select(F.explode("first").alias("token"), "doc_id")
     shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    need = F.least(F.lit(COMMON), F.ceil(F.col("n") * percent / 100)).cast("int")
-    entries = materialize(entries.join(shared, "token").withColumn("need", need))
-    involved = materialize(entries.groupBy("doc_id", "need").agg(F.count("*").alias("shares")).where("shares >= need").select("doc_id"))
+    entries = materialize(entries.join(shared, "token"))
+    # A partner has at least this many tokens, and that many of its first ones are common to both.
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
+    need = F.least(least, F.floor(least / COMMON_SHARE).cast("int") + COMMON)
+    involved = materialize(entries.groupBy("doc_id").agg(F.count("*").alias("shares")).join(classes.select("doc_id", "n"), "doc_id")
+                           .withColumn("need", need).where("shares >= need").select("doc_id", F.col("n").cast("int").alias("n"), "need"))
 
     def pack(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in _sets(batch["text"], width)], pa.binary())], names=["doc_id", "tokens"])
 
-    # Rows sharing a doc_id may differ in text; the class digest tells which one stands for the class.
-    sets = materialize(arrow_map(docs.join(involved, "doc_id", "left_semi"), pack, "doc_id long, tokens binary").distinct())
-    entries = entries.join(involved, "doc_id", "left_semi")
+    sets = materialize(arrow_map(docs.join(involved, "doc_id", "left_semi"), pack, "doc_id long, tokens binary"))
+    entries = entries.join(involved, "doc_id")
 
     # Each document is compared with the few leaders that share most of its tokens.
     leaders = entries.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     offers = (entries.join(leaders, "token").select("doc_id", "need", F.explode(F.array("low", "high")).alias("leader"))
-              .where("doc_id <> leader").groupBy("doc_id", "need", "leader").agg(F.count("*").alias("shares")).where("shares >= need"))
+              .where("doc_id <> leader").groupBy("doc_id", "need", "leader").agg(F.count("*").alias("shares")).where("2 * shares >= need"))
     best = Window.partitionBy("doc_id").orderBy(F.col("shares").desc(), "leader")
     pairs = offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
     links = _linked(pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), sets, percent)
