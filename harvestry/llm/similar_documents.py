@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from harvestry.session import materialize
 WIDTH, PERCENT = 5, 80
 COMMON, COMMON_SHARE = 3, 16
 FREQUENT = 1000
-LEADERS = 3
+LEADERS, TURNS = 3, 4
+MEMBERS = 256
 
 
 def _sets(texts, width):
@@ -94,6 +96,71 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(arrow_map(joined.select("a", "b", "one", "other"), compare, "a long, b long"))
 
 
+def _grouped(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``entries`` of the tokens that several groups hold, each with its document's ``group``."""
+    if groups is None:
+        return entries.withColumn("group", F.col("doc_id"))
+    rows = materialize(entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                       .withColumn("group", F.coalesce("label", "doc_id")).drop("label"))
+    several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(several.select("token"), "token")
+
+
+def _leaders(rows: DataFrame, turn: int) -> DataFrame:
+    """Each document with the few leaders of other groups that share most of its tokens.
+
+    A token's leaders are in the first and the last group that hold it. Which member leads changes every turn.
+    """
+    chosen = F.struct("group", F.xxhash64("doc_id", F.lit(turn)).alias("draw"), F.col("doc_id").alias("leader"))
+    leaders = rows.groupBy("token").agg(F.min(chosen).alias("low"), F.max(chosen).alias("high"))
+    offers = (rows.join(leaders, "token").select("doc_id", "need", "group", F.explode(F.array("low", "high")).alias("of"))
+              .where("of.group <> group").groupBy("doc_id", "need", F.col("of.leader").alias("leader"))
+              .agg(F.count("*").alias("shares")).where("2 * shares >= need"))
+    best = Window.partitionBy("doc_id").orderBy(F.col("shares").desc(), "leader")
+    return materialize(offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS).select("doc_id", "leader", "place"))
+
+
+def _links_across(rows: DataFrame, circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All missing connections between groups, by the token-group matrix.
+
+    The matrix has documents by circle: those whose tokens the same leader shares most. It tells how many of a
+    document's tokens a circle holds. Circles that hold enough are opened: the document goes to every block of
+    their members and is compared with each. One link to each other group in a block is enough to join them.
+    """
+    rows = materialize(rows.join(circles, "doc_id", "left").withColumn("circle", F.coalesce("circle", "doc_id")))
+    matrix = rows.select("token", F.col("circle").alias("held_by")).distinct()
+    opened = materialize(rows.join(matrix, "token").groupBy("doc_id", "group", "need", "held_by")
+                         .agg(F.count("*").alias("shares")).where("shares >= need").select("doc_id", "group", "held_by"))
+    # A circle in which all documents are of one group has nothing new for that group.
+    members = rows.select("doc_id", "group", F.col("circle").alias("held_by")).distinct()
+    blocks = members.groupBy("held_by").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"), F.min("group").alias("low"), F.max("group").alias("high"))
+    queries = opened.join(blocks, "held_by").where("low < group or high > group").select(
+        "doc_id", "group", "held_by", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    members = members.join(blocks, "held_by").select("doc_id", "group", "held_by", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"))
+
+    def with_sets(df: DataFrame, name: str):
+        own = sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("tokens").alias(f"{name}_tokens"))
+        return df.join(own, F.col("doc_id") == F.col(f"{name}_id")).select(
+            F.col("held_by").alias(f"{name}_by"), F.col("block").alias(f"{name}_block"), F.col("group").alias(f"{name}_group"), f"{name}_id", f"{name}_tokens"
+        ).groupBy(f"{name}_by", f"{name}_block")
+
+    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(held):
+            each = [np.frombuffer(x, np.uint64) for x in held["held_tokens"]]
+            sizes, groups, ids = np.array([len(x) for x in each]), held["held_group"].to_numpy(), held["held_id"].to_numpy()
+            tokens, owner = np.concatenate(each), np.repeat(np.arange(len(each)), sizes)
+            for doc_id, group, own in zip(asked["asked_id"], asked["asked_group"], asked["asked_tokens"]):
+                own = np.frombuffer(own, np.uint64)
+                at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+                both = np.bincount(owner[own[at] == tokens], minlength=len(each))
+                hits = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (groups != group))
+                found += [(int(ids[hits[i]]), int(doc_id)) for i in np.unique(groups[hits], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    return materialize(with_sets(queries, "asked").cogroup(with_sets(members, "held")).applyInPandas(compare, "a long, b long"))
+
+
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -124,30 +191,21 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     sets = materialize(arrow_map(docs.join(involved, "doc_id", "left_semi"), pack, "doc_id long, tokens binary"))
     entries = entries.join(involved, "doc_id")
 
-    # Each document is compared with the few leaders that share most of its tokens.
-    leaders = entries.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    offers = (entries.join(leaders, "token").select("doc_id", "need", F.explode(F.array("low", "high")).alias("leader"))
-              .where("doc_id <> leader").groupBy("doc_id", "need", "leader").agg(F.count("*").alias("shares")).where("2 * shares >= need"))
-    best = Window.partitionBy("doc_id").orderBy(F.col("shares").desc(), "leader")
-    pairs = offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
-    links = _linked(pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), sets, percent)
-    groups = components(links)
-
-    # The matrix: which groups hold a token. A group other than its own is opened for a document if it may hold a partner.
-    grouped = materialize(entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                          .select("token", "doc_id", "n", "need", F.coalesce("label", "doc_id").alias("group")))
-    matrix = grouped.select("token", F.col("group").alias("other")).distinct()
-    several = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
-    crossing = materialize(grouped.join(several, "token"))
-    open_groups = (crossing.join(matrix, "token").where("group <> other").groupBy("doc_id", "need", "other")
-                   .agg(F.count("*").alias("shares")).where("shares >= need").select("doc_id", "other"))
-    members = crossing.select("token", F.col("doc_id").alias("member"), F.col("n").alias("size"), F.col("group").alias("other"))
-    chances = (crossing.join(open_groups, "doc_id").join(members, ["token", "other"])
-               .where((F.col("doc_id") < F.col("member")) & (100 * F.least("n", "size") >= percent * F.greatest("n", "size")))
-               .groupBy("doc_id", "need", "member").agg(F.count("*").alias("shares")).where("shares >= need"))
-    more = _linked(chances.select(F.col("doc_id").alias("a"), F.col("member").alias("b")), sets, percent)
+    links, groups, circles = None, None, None
+    for turn in range(TURNS):
+        leaders = _leaders(_grouped(entries, groups), turn)
+        if circles is None:
+            circles = leaders.where("place = 1").select("doc_id", F.col("leader").alias("circle"))
+        found = _linked(leaders.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), sets, percent)
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionAll(found)
+        groups = components(links)
+    more = _links_across(_grouped(entries, groups), circles, sets, percent)
     if not more.isEmpty():
-        groups = components(links.unionAll(more))
+        groups = components(more if links is None else links.unionAll(more))
+    if groups is None:
+        groups = docs.sparkSession.createDataFrame([], "node long, label long")
 
     labelled = classes.select("digest", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("label", "doc_id").alias("label"))
