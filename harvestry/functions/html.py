@@ -14,6 +14,8 @@ space. Script and style contents are never part of element text.
 from __future__ import annotations
 
 import json
+import math
+import re
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -126,7 +128,7 @@ def json_ld_blocks(root: Node) -> list[dict]:
             continue
         try:
             value = json.loads(body)
-        except ValueError:
+        except (ValueError, RecursionError):
             continue
         if isinstance(value, dict):
             out.append(value)
@@ -134,17 +136,17 @@ def json_ld_blocks(root: Node) -> list[dict]:
 
 
 def _number(value) -> float | None:
-    if isinstance(value, bool) or value is None:
+    """A finite number other than a numeric 0, given as such or as plain decimal text."""
+    if isinstance(value, bool) or not isinstance(value, (int, float, str)) or not value:
         return None
-    if isinstance(value, (int, float)):
-        return float(value) if value else None
-    if isinstance(value, str):
-        s = value.strip()
-        if not s:
-            return None
-        body = s.lstrip("+-")
-        if body.replace(".", "", 1).isdigit() and body.count(".") <= 1:
-            return float(s)
+    if isinstance(value, str) and not re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*", value):
+        return None
+    try:
+        number = float(value)
+    except OverflowError:
+        return None
+    if math.isfinite(number):
+        return number
     return None
 
 

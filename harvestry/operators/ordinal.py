@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestry.session import materialize
 
 
 def sequence_within(df: DataFrame, keys: list[str], order: list, name: str = "ord",
@@ -23,9 +24,10 @@ def sequence_within(df: DataFrame, keys: list[str], order: list, name: str = "or
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
+    # Written once: two branches read these rows, and a second shuffle would sample other boundaries.
+    ranged = materialize(df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
         "_part", F.spark_partition_id()
-    )
+    ))
     local_w = Window.partitionBy(*keys, "_part").orderBy(*order_cols)
     numbered = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
     counts = numbered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -134,10 +134,10 @@ def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     rows = published_rows(t).checkpoint(eager=True)
     for dataset in ("directory", "marketplace"):
         ls.write_partitioned(rows.filter(F.col("dataset") == dataset), f"{out}/{dataset}", sort_by=["row_ord"])
-    overview(t).write.mode("overwrite").parquet(f"{out}/overview")
+    overview(t).write.mode("overwrite").parquet(f"{out}/category_overview")
     parts = []
     for dataset in ("directory", "marketplace"):
-        back = spark.read.parquet(f"{out}/{dataset}")
+        back = spark.read.schema(rows.schema).parquet(f"{out}/{dataset}")
         parts.append(back.select("dataset", "category", "title", "row_ord", "price", "price_raw",
                                  "star_rating", "rating_text"))
     return parts[0].unionByName(parts[1])

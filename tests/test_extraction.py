@@ -2,6 +2,7 @@
 
 import pytest
 
+from harvestry.functions import html as hx
 from harvestry.operators import extract as ex
 
 
@@ -124,3 +125,13 @@ def test_phone_patterns(spark, text, card, detail):
     row = spark.createDataFrame([(text,)], "t string").select(
         ex.find_phone(F.col("t"), False).alias("card"), ex.find_phone(F.col("t"), True).alias("detail")).first()
     assert (row["card"], row["detail"]) == (card, detail)
+
+
+def test_odd_structured_data_is_skipped():
+    # Made-up page source with values that no parser should stumble over.
+    block = '<script type="application/ld+json">%s</script>'
+    deep = "[" * 100_000 + "]" * 100_000
+    page = hx.parse("<html>" + block % ('{"a": %s}' % deep) + block % '{"name": "ok"}' + "</html>")
+    assert hx.json_ld_blocks(page) == [{"name": "ok"}]
+    assert [hx._number(x) for x in ("+-5", "\u00b2", 10**400, "9" * 400, "4.5", " 3 ", 0, "0", None, True)] == [
+        None, None, None, None, 4.5, 3.0, None, 0.0, None, None]

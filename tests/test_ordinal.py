@@ -34,3 +34,14 @@ def test_keep_first_keeps_every_blank_url(spark):
     df = spark.createDataFrame(rows, "category string, profile_url string, row_ord long")
     got = keep_first(df, ["category"], "profile_url", ["row_ord"])
     assert sorted(r["row_ord"] for r in got.collect()) == [1, 2, 4, 5, 6]
+
+
+def test_positions_are_exact_with_wide_rows_from_several_files(spark, tmp_path):
+    rnd = random.Random(11)
+    rows = [(f"c{rnd.randint(0, 2)}", i, f"invented text {i} " * 5) for i in range(20_000)]
+    rnd.shuffle(rows)
+    spark.createDataFrame(rows, "category string, row_ord long, note string").repartition(6).write.parquet(str(tmp_path / "rows"))
+    got = sequence_within(spark.read.parquet(str(tmp_path / "rows")), ["category"], ["row_ord"], "pos").collect()
+    for category in {r[0] for r in rows}:
+        own = sorted((r["row_ord"], r["pos"]) for r in got if r["category"] == category)
+        assert [pos for _, pos in own] == list(range(len(own)))
