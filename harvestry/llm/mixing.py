@@ -74,7 +74,9 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share:
     keep = [name for name in docs.columns if name not in added]
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
     rows = docs.select(*keep, size.alias("size"), key.alias("source_key"))
-    counts = materialize(rows.groupBy("source_key", F.col("source"), "size").agg(F.count("*").alias("n")))
+    # Texts are read twice: here for their sizes, and at the end for the rows that are returned.
+    sized = materialize(docs.select("doc_id", "source", size.alias("size"), key.alias("source_key")))
+    counts = materialize(sized.groupBy("source_key", "source", "size").agg(F.count("*").alias("n")))
     sizes = counts.groupBy("source_key", "source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"),
                                                        F.sum("n").alias("docs"))
     targets = materialize(source_targets(sizes.select("source", "source_size"), weights, share, max_copies)
@@ -94,18 +96,20 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share:
         "source_key", "source_size", "target", F.col("tilt"), mean.alias("mean"))
     rate = F.when(F.col("target") >= max_copies * F.col("source_size"), F.lit(float(max_copies))).otherwise(
         F.coalesce(max_copies / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean"))), F.lit(0.0)))
-    return _round_to_copies(rows.join(goals, "source_key").withColumn("rate", rate), keep, max_copies)
+    rated = lambda df: df.join(goals, "source_key").withColumn("rate", rate)
+    return _round_to_copies(rated(sized), rated(rows), keep, max_copies)
 
 
-def _round_to_copies(rated: DataFrame, keep: list[str], max_copies: int) -> DataFrame:
+def _round_to_copies(sized: DataFrame, rated: DataFrame, keep: list[str], max_copies: int) -> DataFrame:
     """Whole copies from rates: copy ``k`` of a document is due at ``k - rate - chance``, and each source takes
     its copies in that order until its target is met. A histogram of due times finds the bin in which that
     happens; only the documents of this bin are ordered one by one."""
     chance = (F.pmod(F.xxhash64(F.col("doc_id"), F.lit("copies")), F.lit(1 << 40)) / float(1 << 40))
-    rated = rated.withColumn("first_due", F.when(F.col("size") > 0, 1 - F.col("rate") - chance))
+    first_due = F.when(F.col("size") > 0, 1 - F.col("rate") - chance)
+    sized, rated = sized.withColumn("first_due", first_due), rated.withColumn("first_due", first_due)
     due = [F.col("first_due") + k for k in range(max_copies)]
     bin_of = lambda at: F.floor((at + max_copies) / (2.0 * max_copies) * BINS)
-    narrow = rated.where("size > 0").select(
+    narrow = sized.where("size > 0").select(
         "source_key", "doc_id", "size", "target", F.explode(F.array(*due)).alias("due")).withColumn("bin", bin_of(F.col("due")))
     bins = narrow.groupBy("source_key", "target", "bin").agg(F.sum("size").alias("words"))
     running = F.sum("words").over(Window.partitionBy("source_key").orderBy("bin"))
