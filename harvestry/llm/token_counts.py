@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.llm.tokens import encoded
+from harvestry.session import materialize
 
 BLOCK = 1024
 
@@ -35,7 +36,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
     Sums are taken within blocks of lengths and then over the blocks, so no task orders the whole histogram.
     """
-    rows = histogram.withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn("tokens", F.col("length") * F.col("docs"))
+    rows = materialize(histogram).withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn("tokens", F.col("length") * F.col("docs"))
     blocks = rows.groupBy("block").agg(F.sum("docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
     later = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everyone = Window.partitionBy(F.lit(1))
