@@ -64,7 +64,12 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # A bare "<" makes the parser report one text in several pieces.
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
 
 
 def parse(html: str) -> Node:
@@ -244,85 +249,70 @@ def shop_profile(root: Node) -> dict:
     }
 
 
-CARD_MIN_TEXT = 200
-CARD_MAX_CLIMB = 10
+BUSINESS_LINK = re.compile(r"/biz/([^?#]+)")
+CATEGORY_LINK = re.compile(r"/search\?(.*&)?cflt=")
 
 
-def search_candidates(root: Node) -> list[dict]:
-    """Business links (``/biz/<x>``) with their card's raw strings, one per anchor.
+def business_cards(root: Node) -> list[dict]:
+    """The cards of a search page, each once, in document order.
 
-    A card is the nearest ancestor with more than 200 characters of text, climbing
-    at most 10 levels. Text lengths and card fields are computed once per node.
+    A card is the largest element whose business links all lead to the same business. Its
+    ``lines`` are the plain paragraphs, that is neither tags nor a review snippet.
     """
-    lengths: dict[int, int] = {}
-    fields: dict[int, dict] = {}
-
-    def text_len(n: Node) -> int:
-        key = id(n)
-        if key not in lengths:
-            lengths[key] = len(text(n))
-        return lengths[key]
-
-    def card_fields(card: Node) -> dict:
-        key = id(card)
-        if key not in fields:
-            fields[key] = {
-                "card_text": text(card, " "),
-                "aria_labels": [n.get("aria-label") for n in find_all(card, None, lambda n: "aria-label" in n.attrs)],
-                "span_texts": [text(s) for s in find_all(card, "span", lambda n: "class" in n.attrs)],
-                "text_nodes": [s.strip() for s in text_nodes(card) if s.strip()],
-                "images": [i.get("src") for i in find_all(card, "img") if i.get("src")],
-            }
-        return fields[key]
-
-    out = []
-    for a in find_all(root, "a", lambda n: (n.get("href") or "").startswith("/biz/")
-                      and len(n.get("href")) > len("/biz/")):
-        card = a
-        for _ in range(CARD_MAX_CLIMB):
-            if card.parent is None:
-                break
-            card = card.parent
-            if text_len(card) > CARD_MIN_TEXT:
-                break
-        out.append({"href": a.get("href"), "anchor_text": text(a), **card_fields(card)})
-    return out
-
-
-SHORT_TEXT_LIMIT = 50
-SEARCH_LINK_LIMIT = 5
+    nodes = list(elements(root))
+    linked: dict[Node, set] = {node: set() for node in (root, *nodes)}
+    for node in reversed(nodes):  # children come before their parents
+        target = BUSINESS_LINK.match(node.get("href") or "") if node.tag == "a" else None
+        if target:
+            linked[node].add(target[1])
+        linked[node.parent] |= linked[node]
+    cards = []
+    for card in nodes:
+        if len(linked[card]) != 1 or (card.parent is not root and len(linked[card.parent]) == 1):
+            continue
+        inside = [card, *elements(card)]
+        links = [n for n in inside if n.tag == "a" and BUSINESS_LINK.match(n.get("href") or "")]
+        tags = [n for n in inside if "tag-text" in n.classes()]
+        cards.append({
+            "href": links[0].get("href"),
+            "names": [text(link) for link in links],
+            "labels": [n.get("aria-label") for n in inside if n.get("aria-label")],
+            "tags": ", ".join(filter(None, map(text, tags))),
+            "lines": [text(n, " ") for n in inside
+                      if n.tag == "p" and not n.classes() and not any(tag.parent is n for tag in tags)],
+            "images": [n.get("src") for n in inside if n.tag == "img" and n.get("src")],
+        })
+    return cards
 
 
 def business_details(root: Node) -> dict:
-    """Raw strings of a detail page; the fallback chains are resolved in Spark."""
-    tel = find(root, "a", lambda n: (n.get("href") or "").startswith("tel:"))
-    short = []
-    for n in find_all(root, None, lambda n: n.tag in ("p", "span", "div")):
-        t = text(n)
-        if len(t) < SHORT_TEXT_LIMIT:
-            short.append(t)
-    redirects = [
-        {"href": a.get("href"), "text": text(a)}
-        for a in find_all(root, "a", lambda n: "/redir?" in (n.get("href") or ""))
-    ]
-    labelled = find(root, "a", lambda n: text(n).strip().lower() == "website" and n.get("href"))
-    addr = find(root, "address")
-    og = find(root, "meta", lambda n: n.get("property") == "og:image")
-    filters = [text(a) for a in find_all(root, "a", lambda n: "cflt=" in (n.get("href") or ""))]
-    span_links = []
-    for span in find_all(root, "span", lambda n: "class" in n.attrs):
-        for a in find_all(span, "a", lambda n: (n.get("href") or "").startswith("/search")):
-            span_links.append(text(a))
-    return {
-        "tel_text": text(tel) if tel is not None else None,
-        "short_texts": short,
-        "redirects": redirects,
-        "labelled_website": labelled.get("href") if labelled is not None else None,
-        "address_text": text(addr, " ") if addr is not None else None,
-        "og_image": og.get("content") if og is not None else None,
-        "filter_links": filters,
-        "span_links": span_links[:SEARCH_LINK_LIMIT],
-    }
+    """What a detail page says about its business outside of the reviews, as raw strings."""
+    found = {"phone_link": None, "website_link": None, "address": None, "image": None,
+             "redirects": [], "category_links": [], "lines": []}
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            found["lines"].append(node.strip())
+            continue
+        if node.tag in RAW_TEXT_TAGS or "review" in node.classes():
+            continue
+        stack.extend(reversed(node.children))
+        if node.tag == "address" and found["address"] is None:
+            found["address"] = text(node, " ")
+        elif node.tag == "meta" and node.get("property") == "og:image" and found["image"] is None:
+            found["image"] = node.get("content")
+        elif node.tag == "a" and node.get("href"):
+            href, label = node.get("href"), text(node)
+            if href.startswith("tel:"):
+                found["phone_link"] = found["phone_link"] or label
+            elif "/redir?" in href:
+                found["redirects"].append({"href": href, "text": label})
+            elif CATEGORY_LINK.search(href):
+                found["category_links"].append(label)
+            elif label.lower() == "website":
+                found["website_link"] = found["website_link"] or href
+    return found
 
 
 def paragraphs(root: Node) -> list[str]:

@@ -19,9 +19,7 @@ class Preset:
     first_term_only: bool        # search only the category's first term
     pages: int                   # search pages per term (0-based)
     offset_always: bool          # write start= even on the first page
-    needed_less_held: bool       # rows needed = quota - rows already held
-    cap_factor: int | None       # per page: cap_factor x needed - selected
-    cap_fixed: int | None        # per page: a fixed admission cap
+    cap_factor: int | None       # per page: cap_factor x the rows still needed
     suffix_rule: bool            # reject names that end with a blocked suffix
     primary_rule: bool           # reject when the first tag is a primary reject
     closure_check: bool          # reject businesses marked closed
@@ -36,13 +34,13 @@ class Preset:
     cut_pages: bool              # stop at the first failed or empty page
 
 
-STRICT = Preset("strict", False, 3, False, True, 3, None, True, True, True, "reject",
+STRICT = Preset("strict", False, 3, False, 3, True, True, True, "reject",
                 ("phone", "website", "business_image_url"), "accept", True, True, "any", True, True, True)
-HINTED = Preset("hinted", False, 3, False, True, 3, None, True, False, False, "hint",
+HINTED = Preset("hinted", False, 3, False, 3, True, False, False, "hint",
                 ("phone", "website", "business_image_url"), "accept", False, True, "market", True, False, True)
-LENIENT = Preset("lenient", True, 4, False, False, None, 9, False, False, False, "hint",
+LENIENT = Preset("lenient", True, 4, False, 3, False, False, False, "hint",
                  ("phone", "website"), "accept", False, False, "market", False, False, True)
-REPAIR = Preset("repair", True, 5, True, False, None, None, False, False, False, "accept",
+REPAIR = Preset("repair", True, 5, True, None, False, False, False, "accept",
                 ("phone",), "skip", False, True, None, False, False, False)
 
 PRESETS = {p.name: p for p in (STRICT, HINTED, LENIENT, REPAIR)}

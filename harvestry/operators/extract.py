@@ -245,37 +245,33 @@ def find_phone(text: Column, detail: bool) -> Column:
     return F.when(found != "", found)
 
 
-CANDIDATE_SCHEMA = _schema(
-    ("url", S), ("anchor_ord", I), ("href", S), ("anchor_text", S), ("card_text", S),
-    ("aria_labels", ARR), ("span_texts", ARR), ("text_nodes", ARR), ("images", ARR),
+BUSINESS_CARD_SCHEMA = _schema(
+    ("url", S), ("card_ord", I), ("href", S), ("names", ARR), ("labels", ARR), ("tags", S), ("lines", ARR), ("images", ARR),
 )
 
 
-def _locate_candidates(url, doc):
-    return [{"url": url, "anchor_ord": i, **c} for i, c in enumerate(hx.search_candidates(hx.parse(doc)))]
+def _locate_business_cards(url, doc):
+    return [{"url": url, "card_ord": i, **card} for i, card in enumerate(hx.business_cards(hx.parse(doc)))]
 
 
-def search_cards(pages: DataFrame) -> DataFrame:
-    """Raw business cards of search pages, one per ``/biz/`` anchor."""
-    return map_pages(pages, _locate_candidates, CANDIDATE_SCHEMA)
+def business_cards(pages: DataFrame) -> DataFrame:
+    """Raw business cards of search pages, in page order."""
+    return map_pages(pages, _locate_business_cards, BUSINESS_CARD_SCHEMA)
 
 
 DETAIL_SCHEMA = _schema(
-    ("url", S), ("tel_text", S), ("short_texts", ARR),
-    ("redirects", T.ArrayType(_schema(("href", S), ("text", S)))),
-    ("labelled_website", S), ("address_text", S), ("og_image", S), ("filter_links", ARR),
-    ("span_links", ARR), ("ld_address", S), ("ld_rating", D), ("ld_tags", ARR),
+    ("url", S), ("phone_link", S), ("lines", ARR), ("redirects", T.ArrayType(_schema(("href", S), ("text", S)))),
+    ("website_link", S), ("address", S), ("image", S), ("category_links", ARR),
+    ("ld_address", S), ("ld_rating", D), ("ld_tags", ARR),
 )
 
 
 def _locate_details(url, doc):
     root = hx.parse(doc)
-    found = hx.structured_fields(hx.json_ld_blocks(root))
-    return [{
-        "url": url, **hx.business_details(root),
-        "ld_address": found["address"], "ld_rating": found["rating"], "ld_tags": found["tags"],
-    }]
+    data = hx.structured_fields(hx.json_ld_blocks(root))
+    return [{"url": url, **hx.business_details(root), **{f"ld_{name}": value for name, value in data.items()}}]
 
 
-def detail_raw(pages: DataFrame) -> DataFrame:
+def business_details(pages: DataFrame) -> DataFrame:
+    """Raw strings of detail pages, one row per page."""
     return map_pages(pages, _locate_details, DETAIL_SCHEMA)

@@ -12,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry import schemas
 from harvestry.functions import checks
 from harvestry.functions import rules as rl
 from harvestry.functions import text as tx
 from harvestry.functions.presets import PRESET_BY_CATEGORY, PRESETS
 from harvestry.operators import directory as dr
 from harvestry.operators import pages as pg
-from harvestry.operators.ordinal import sequence_within
-from harvestry.plans.listings import held_per_city
 from harvestry.plans.work import search_requests
 from harvestry.session import materialize, reuse
 from harvestry.sources.tables import Tables
@@ -53,9 +50,9 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
                         cities: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """Candidates of kept search pages with both screening phases and the city's ``needed``.
 
-    ``cities`` (category, city_idx, state, city) and ``needed`` (category,
-    city_idx, needed) override the geo cities and quota gaps; ``known`` overrides
-    the profile URLs treated as already present.
+    ``cities`` (category, city_idx, state, city) and ``needed`` (category, city_idx,
+    needed) override the geo cities and the quota of every city; profiles in ``known``
+    (see ``known_profiles``) get no row.
     """
     requests = search_requests(t, presets, cities)
     pages = reuse(pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True))
@@ -64,7 +61,8 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
     kept = dr.first_bad_cut(status, ["preset", "category", "city_idx", "term_ord"]).filter("kept").drop("bad", "kept")
     rules = rl.rule_arrays(t.screen_rules)
     cands = dr.search_candidates(kept, cards, rules)
-    cands = drop_known(cands, known_profiles(t) if known is None else known)
+    if known is not None:
+        cands = drop_known(cands, known)
     cands = materialize(dr.phase_one(rl.with_rules(cands, rules)))
     survivors = cands.filter("p1")
     details = materialize(dr.details_for(survivors, pages.filter(F.col("kind") == "detail")))
@@ -72,12 +70,7 @@ def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame |
     aliased = checks.with_alias(enriched, checks.city_aliases(t.city_exceptions))
     screened = dr.phase_two(aliased)
     if needed is None:
-        cats = t.spark.createDataFrame([(c,) for c in presets], "category string")
-        gaps = held_per_city(t, cats).select("category", "city_idx", F.col("needed").alias("_less_held"))
-        screened = screened.join(gaps, ["category", "city_idx"], "left")
-        less_held = F.col("preset").isin(*[p.name for p in PRESETS.values() if p.needed_less_held])
-        needed_col = F.when(less_held, F.coalesce("_less_held", F.lit(dr.QUOTA))).otherwise(F.lit(dr.QUOTA))
-        screened = screened.withColumn("needed", needed_col.cast("int")).drop("_less_held")
+        screened = screened.withColumn("needed", F.lit(dr.QUOTA))
     else:
         screened = screened.join(needed, ["category", "city_idx"], "left").withColumn(
             "needed", F.coalesce("needed", F.lit(0)).cast("int"))
@@ -100,10 +93,10 @@ def select_directory(t: Tables, presets: dict[str, str]) -> DataFrame:
     return out
 
 
-def directory_output(flagged: DataFrame) -> DataFrame:
-    """Selected businesses to published directory rows, ``ord`` by (city, candidate order)."""
-    chosen = flagged.filter("selected").select(
-        "category", "city_idx", "term_ord", "page", "pos", "state", "city",
+def chosen_rows(flagged: DataFrame) -> DataFrame:
+    """Selected businesses as published directory rows, with the city and candidate order that rank them."""
+    return flagged.filter("selected").select(
+        "category", "city_idx", *dr.CANDIDATE_ORDER, "state", "city",
         F.col("name").alias("business_name"),
         tx.clean_address("address").alias("address"),
         tx.na_if_missing("phone").alias("phone"),
@@ -113,8 +106,6 @@ def directory_output(flagged: DataFrame) -> DataFrame:
         tx.normalize_image("image_url").alias("business_image_url"),
         F.lit(tx.DIRECTORY_SOURCE).alias("source"),
     )
-    numbered = sequence_within(chosen, ["category"], ["city_idx", *dr.CANDIDATE_ORDER], "ord")
-    return numbered.select(*schemas.DIRECTORY_COLUMNS)
 
 
 def audit_records(flagged: DataFrame, rules: DataFrame) -> DataFrame:
@@ -155,9 +146,8 @@ def screen_candidates(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("p1") & F.col("p2")).alias("accepted"))
 
 
-def extract_search_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate businesses of the requested search pages with their card fields."""
-    t = Tables(spark, folder)
+def found_candidates(t: Tables) -> DataFrame:
+    """Candidate businesses of every usable requested search page."""
     presets = crawl_presets(t)
     requests = search_requests(t, presets)
     pages = pg.scan_pages(t.captures, kinds=("search",), usable_only=True)
@@ -165,6 +155,11 @@ def extract_search_results(spark: SparkSession, folder: str) -> DataFrame:
     return dr.search_candidates(requests, cards, rl.rule_arrays(t.screen_rules)).drop("url")
 
 
+def extract_search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate businesses of the requested search pages with their card fields."""
+    return found_candidates(Tables(spark, folder))
+
+
 def extract_business_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable detail page's phone, website, address, rating, image, tags and closure flag."""
     t = Tables(spark, folder)

@@ -135,3 +135,31 @@ def test_odd_structured_data_is_skipped():
     assert hx.json_ld_blocks(page) == [{"name": "ok"}]
     assert [hx._number(x) for x in ("+-5", "\u00b2", 10**400, "9" * 400, "4.5", " 3 ", 0, "0", None, True)] == [
         None, None, None, None, 4.5, 3.0, None, 0.0, None, None]
+
+
+# Made-up search page: a short card, an address longer than most, and two links to one business.
+SEARCH_PAGE = """
+<ul><li><a href="/biz/">Home</a></li></ul><ul>
+<li><a href="/biz/ash?osq=x"><img src="https://img.finder.example/1.jpg"></a><h3><a href="/biz/ash?osq=x">1. Ash</a></h3>
+  <p><span class="tag-text">Tea</span></p><p>5 Elm St</p></li>
+<li><h3><a href="/biz/birch">2. Birch &amp; Co < 5</a></h3><div aria-label="4.5 star rating"></div>
+  <p>%s Alder</p><p>(503) 555-0100</p><p class="snippet">Call 999 555 0199 in Alder</p></li>
+</ul>"""
+
+
+def test_business_cards_end_where_another_business_begins():
+    first, second = hx.business_cards(hx.parse(SEARCH_PAGE % ("Long Road " * 40)))
+    assert (first["href"], first["names"], first["tags"], first["lines"]) == ("/biz/ash?osq=x", ["", "1. Ash"], "Tea", ["5 Elm St"])
+    assert second["names"] == ["2. Birch & Co < 5"] and second["images"] == []
+    assert second["lines"] == ["Long Road " * 40 + " Alder", "(503) 555-0100"]
+
+
+def test_business_details_keep_all_tags_and_skip_reviews():
+    # Made-up detail page.
+    tags = "".join(f'<a href="/search?cflt=t{i}">Tag {i}</a>' for i in range(6))
+    page = hx.business_details(hx.parse(
+        f'<div class="review">Call 999 555 0199</div><p>{"far " * 30}503-555-0100</p><address>Open 5 Elm St</address>{tags}'
+        '<a href="/redir?url=https%3A%2F%2Fa.example">a.example</a><a href="https://b.example">Website</a>'))
+    assert page["category_links"] == [f"Tag {i}" for i in range(6)]
+    assert page["address"] == "Open 5 Elm St" and page["website_link"] == "https://b.example"
+    assert "503-555-0100" in " ".join(page["lines"]) and "999" not in " ".join(page["lines"])
