@@ -1,20 +1,19 @@
-"""Scores of texts by a compression model: logistic mixing of hashed-context bit predictors.
+"""Scores of texts by logistic context mixing over words.
 
-A text is a sequence of tokens: its words with A-Z lowered, then an end. A token is spelled as bytes, closed by
-a blank, and each byte as the bits of a prefix code. For every bit, several predictors look up how often it was
-0 or 1 after the same context: the last one to five bytes and the whole beginning of the word. A set of
-weights, chosen by how much the contexts have seen, combines them in the logistic domain, and a last table
-corrects what is systematically off. Weights and corrections are learned online, from each training token with
-its own count left out.
+A text is a sequence of tokens: its words with A-Z lowered, then an end. Frequent tokens have a prefix code of
+their own, all others share one and are told apart by their counts; words never seen in training are one class.
+Each bit of a code is predicted from how often it was 0 or 1 after the same last one, two and three tokens (hashed)
+and in general. Weights, gated by how much the contexts have seen, combine these predictions in the logistic
+domain, and a table of corrections refines the result. Weights and corrections are learned online.
 
-The probability of a token depends on its spelling alone, so each distinct token of the corpus is scored once
-and joined to the documents that hold it.
+Tokens are grouped by what comes before them, so that each group finds its own context counts in one task. The
+number of groups, and with it the size of the model, grows with the corpus.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,228 +24,259 @@ from harvestry.llm.bytetext import SpanHasher, Words, mix, text_chunks
 from harvestry.llm.frames import arrow_map
 from harvestry.session import materialize
 
-SLOTS = 1 << 21
-CONTEXTS = 6
-PRIOR = 0.3
-SEEN_CLASSES = 6
-GATES = SEEN_CLASSES * SEEN_CLASSES
+FREQUENT = (1 << 16) - 1  # tokens with a code of their own; the table of codes is broadcast
+GROUP_TOKENS = 1 << 20
+SLOT_BITS = 22
+BATCH = 1 << 15
+BACKOFF = np.float32(0.6)  # weight of the shorter context's prediction, in occurrences
+SEEN_CLASSES = 5
 STEPS = 33
-WORDS_PER_STEP = 4096
-
-
-def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A Huffman code for bytes: each byte's code (with a leading 1) and its number of bits."""
-    heap = [(int(n) + 1, byte, (byte,)) for byte, n in enumerate(counts)]
-    heapq.heapify(heap)
-    code, bits, serial = np.ones(256, object), np.zeros(256, np.int64), 256
-    code[:] = 0
-    while len(heap) > 1:
-        (n, _, zeros), (m, _, ones) = heapq.heappop(heap), heapq.heappop(heap)
-        for byte in ones:
-            code[byte] |= 1 << int(bits[byte])
-        bits[[*zeros, *ones]] += 1
-        heapq.heappush(heap, (n + m, serial, zeros + ones))
-        serial += 1
-    return np.array([c | 1 << int(b) for c, b in zip(code, bits)], np.uint64), bits
+EVENT = np.dtype([("contexts", "<u4", 3), ("symbol", "<u2"), ("times", "<u4")])
 
 
 @dataclass
-class Events:
-    """All bits of some words: which word, where its predictors' counts are, the bit, and its depth in the code."""
+class Code:
+    """Frequent tokens (sorted hashes with counts) and the code tree over them and one symbol for the rest.
+
+    The bits of symbol ``s`` are entries ``first[s]`` to ``first[s + 1]`` of ``node`` and ``bit``; ``prior`` is
+    each node's general probability of a 1.
+    """
 
-    word: np.ndarray
-    slots: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
+    first: np.ndarray
+    node: np.ndarray
     bit: np.ndarray
-    depth: np.ndarray
-
-
-def bit_events(spellings: pa.Array, code: np.ndarray, bits: np.ndarray) -> Events:
-    data = np.frombuffer(b" ".join([*spellings.to_pylist(), b""]), np.uint8)
-    ends = np.flatnonzero(data == 0x20)
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    sizes = ends - starts + 1
-    at = np.arange(len(data))
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    begin = np.repeat(starts, sizes)
-    hasher = SpanHasher(data)
-    contexts = np.stack([mix(hasher(np.maximum(begin, at - back), at) + np.uint64(back)) for back in (1, 2, 3, 4, 5)] + [hasher(begin, at)])
-    parts = []
-    for depth in range(int(bits[data].max(initial=0))):
-        live = np.flatnonzero(bits[data] > depth)
-        left = (bits[data[live]] - depth).astype(np.uint64)
-        node = code[data[live]] >> left
-        bit = ((code[data[live]] >> (left - np.uint64(1))) & np.uint64(1)).astype(np.uint8)
-        slots = ((contexts[:, live] ^ (node * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(43)
-        parts.append((word[live], slots.astype(np.int32), bit, np.full(len(live), min(depth, 7), np.int8)))
-    return Events(*[np.concatenate(x, axis=-1) for x in zip(*parts)])
+    prior: np.ndarray
+
+    @classmethod
+    def build(cls, tokens: np.ndarray, counts: np.ndarray, others: int) -> Code:
+        """Huffman's code; ``others`` is how often any other token came."""
+        leaves = len(tokens) + 1
+        weight = np.ones(2 * leaves - 1)
+        weight[:leaves] += np.append(counts, others)
+        parent, side = np.full(len(weight), -1), np.zeros(len(weight), np.uint8)
+        heap = [(w, i) for i, w in enumerate(weight[:leaves].tolist())]
+        heapq.heapify(heap)
+        for new in range(leaves, len(weight)):
+            (zero, left), (one, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], side[right], weight[new] = new, 1, zero + one
+            heapq.heappush(heap, (zero + one, new))
+        ones = np.zeros(len(weight))
+        ones[parent[side == 1]] = weight[side == 1]
+        steps, symbol, at = [], np.arange(leaves), np.arange(leaves)
+        while len(symbol := symbol[parent[at] >= 0]):
+            at = at[parent[at] >= 0]
+            steps.append((symbol, parent[at], side[at]))
+            at = parent[at]
+        symbol, node, bit = (np.concatenate(x) if steps else np.zeros(0, int) for x in (zip(*steps) if steps else ((),) * 3))
+        order = np.lexsort((-node, symbol))  # from the root down: parents are numbered after their children
+        return cls(tokens, counts, np.searchsorted(symbol[order], np.arange(leaves + 1)), node[order].astype(np.int32),
+                   bit[order].astype(np.uint8), (ones / weight).astype(np.float32))
+
+    def symbols(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.tokens):
+            return np.zeros(len(tokens), np.int64)
+        place = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+        return np.where(self.tokens[place] == tokens, place, len(self.tokens))
+
+
+def _stretch(p: np.ndarray) -> np.ndarray:
+    return np.log(p / (1 - p))
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 1 / (1 + np.exp(-x))
+
+
+def _fresh_weights() -> np.ndarray:
+    return np.tile(np.array([0, 0, 0.3, 0.7]), (SEEN_CLASSES**3, 1))
+
+
+def _fresh_correction() -> np.ndarray:
+    return np.tile(_squash(np.linspace(-10, 10, STEPS)), (SEEN_CLASSES, 1))
 
 
 @dataclass
 class Mixer:
-    """Gated weights and the final correction (by bit depth and predicted value)."""
+    """Gated weights of the four predictions, and corrections by what the longest context has seen."""
 
-    weights: np.ndarray
-    correction: np.ndarray
+    weights: np.ndarray = field(default_factory=_fresh_weights)
+    correction: np.ndarray = field(default_factory=_fresh_correction)
 
-    @classmethod
-    def fresh(cls) -> Mixer:
-        grid = _squash(np.linspace(-8, 8, STEPS))
-        return cls(np.full((GATES, CONTEXTS), 0.3), np.tile(grid, (8, 1)))
-
-    def predict(self, zeros: np.ndarray, ones: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs = np.log((ones + PRIOR) / (zeros + PRIOR))
-        seen = np.minimum(np.log2(zeros[[3, 5]] + ones[[3, 5]] + 1).astype(np.int64) * 2 // 3, SEEN_CLASSES - 1)
-        gate = seen[0] * SEEN_CLASSES + seen[1]
-        mixed = np.clip(np.einsum("ke,ek->e", inputs, self.weights[gate]), -8, 8)
-        place = (mixed + 8) * ((STEPS - 1) / 16)
-        cell = np.minimum(place.astype(np.int64), STEPS - 2)
-        part = place - cell
-        refined = self.correction[depth, cell] * (1 - part) + self.correction[depth, cell + 1] * part
+    def step(self, chances: np.ndarray, seen: np.ndarray, bit: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Probabilities of a 1 for a batch of bits; then learns from those with a ``weight``."""
+        inputs = _stretch(np.clip(chances, 1e-5, 1 - 1e-5))
+        classes = np.minimum(np.ceil(np.log2(seen + 1)).astype(np.int64), SEEN_CLASSES - 1)
+        gate = (classes[0] * SEEN_CLASSES + classes[1]) * SEEN_CLASSES + classes[2]
+        mixed = np.clip(sum(inputs[k] * self.weights[gate, k] for k in range(4)), -10, 10)
         plain = _squash(mixed)
-        return np.clip((plain + refined) / 2, 1e-6, 1 - 1e-6), plain, inputs, gate, cell + (part > 0.5)
-
-    def learn(self, zeros, ones, depth, bit, weight, rate: float) -> None:
-        """One step on a batch of events, each counting ``weight`` times."""
-        _, plain, inputs, gate, cell = self.predict(zeros, ones, depth)
-        error = (bit - plain) * weight
-        spread = plain * (1 - plain) * weight
-        for k in range(CONTEXTS):
-            # A Newton step along each weight, shared out as all weights move at once.
-            curve = np.bincount(gate, weights=spread * inputs[k] ** 2, minlength=GATES)
-            self.weights[:, k] += rate * np.bincount(gate, weights=error * inputs[k], minlength=GATES) / (curve + 5)
-        where = depth.astype(np.int64) * STEPS + cell
-        hits = np.bincount(where, weights=weight, minlength=8 * STEPS)
-        target = np.bincount(where, weights=weight * bit, minlength=8 * STEPS)
+        place = (mixed + 10) * ((STEPS - 1) / 20)
+        cell = np.minimum(place.astype(np.int64), STEPS - 2)
+        part, row = place - cell, classes[2]
+        refined = self.correction[row, cell] * (1 - part) + self.correction[row, cell + 1] * part
+
+        taught = np.flatnonzero(weight)
+        gate, weight, bit, plain_taught = gate[taught], weight[taught], bit[taught], plain[taught]
+        error, spread = (bit - plain_taught) * weight, plain_taught * (1 - plain_taught) * weight
+        size = len(self.weights)
+        for k in range(4):
+            # A Newton step along each weight, shared out as all four move at once.
+            along = inputs[k][taught]
+            slope, curve = np.bincount(gate, error * along, size), np.bincount(gate, spread * along**2, size)
+            self.weights[:, k] += 0.25 * slope / (curve + 20)
+        where = row[taught] * STEPS + cell[taught] + (part[taught] > 0.5)
+        hits, ones = np.bincount(where, weight, self.correction.size), np.bincount(where, weight * bit, self.correction.size)
         flat = self.correction.ravel()
-        self.correction = (flat + rate * (target - hits * flat) / (hits + 50)).reshape(8, STEPS)
+        self.correction = (flat + 0.5 * (ones - hits * flat) / (hits + 200)).reshape(self.correction.shape)
+        return np.clip((plain + refined) / 2, 1e-6, 1 - 1e-6)
+
+
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of a chunk, 0 for each end, and where each text begins."""
+    hashes = SpanHasher(words.data)(words.start, words.end)
+    return np.insert(hashes, words.first[1:], 0), words.first + np.arange(len(words.first))
 
 
-def token_table(docs: DataFrame, held_out: Column) -> DataFrame:
-    """``token, spelling, n``: every distinct token of all texts and its count in training texts (0 if none)."""
+def token_counts(docs: DataFrame) -> DataFrame:
+    """``token, n``: every distinct token (as a hash) and its count in training texts, 0 if none."""
 
     def run(batches):
         for batch in batches:
             training = ~np.asarray(batch["held_out"].to_numpy(zero_copy_only=False), bool)
             for first, last, data, offsets in text_chunks(batch["text"]):
-                words = Words(data, offsets)
-                own = np.repeat(training[first:last], np.diff(words.first))
-                tokens, at, which = np.unique(SpanHasher(words.data)(words.start, words.end), return_index=True, return_inverse=True)
-                raw, counts = words.data.tobytes(), np.bincount(which, weights=own, minlength=len(tokens))
-                spelled = [raw[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(tokens, np.uint64(0)).view(np.int64)), pa.array([*spelled, b""], pa.binary()),
-                     pa.array(np.append(counts, training[first:last].sum()).astype(np.int64))], names=["token", "spelling", "n"])
+                tokens, begin = _tokens(Words(data, offsets))
+                tokens, which = np.unique(tokens, return_inverse=True)
+                counts = np.bincount(which, np.repeat(training[first:last], np.diff(begin)), len(tokens))
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts.astype(np.int64))], names=["token", "n"])
+
+    return arrow_map(docs.select("text", "held_out"), run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
-    return (arrow_map(docs.select(F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out")), run, "token long, spelling binary, n long")
-            .groupBy("token").agg(F.first("spelling").alias("spelling"), F.sum("n").alias("n")))
 
+def unigram_sums(docs: DataFrame, counts: DataFrame, shared, known: int, distinct: int) -> DataFrame:
+    """``doc_id, rows, n_tokens, n_known, base_score, score``: what follows from single tokens' counts, in parts.
 
-def _postings(docs: DataFrame) -> DataFrame:
-    """``token, doc_id, times``: the tokens of each document; 0 is the end."""
+    ``score`` tells tokens without a code of their own apart. Only those are shuffled to meet their counts.
+    """
 
     def run(batches):
+        code = shared.value
+        base = np.append(np.log10((code.counts + 1) / (known + distinct + 1)), 0)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
-                words = Words(data, offsets)
-                tokens = np.concatenate([SpanHasher(words.data)(words.start, words.end), np.zeros(last - first, np.uint64)])
-                owner = np.concatenate([np.repeat(np.arange(last - first), np.diff(words.first)), np.arange(last - first)])
-                order = np.lexsort((tokens, owner))
-                tokens, owner = tokens[order], owner[order]
-                new = np.flatnonzero(np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1]))))
+                tokens, begin = _tokens(Words(data, offsets))
+                owner, symbol = np.repeat(np.arange(last - first), np.diff(begin)), code.symbols(tokens)
+                rest = symbol == len(code.tokens)
+                # Sums of whole texts travel under an arbitrary token, so that they spread evenly.
+                keys = [mix(np.arange(last - first) + offsets[:-1] + 1), tokens[rest]]
+                owners = np.concatenate([np.arange(last - first), owner[rest]])
+                nothing = np.zeros(int(rest.sum()))
+                columns = [np.diff(begin), np.bincount(owner, ~rest, last - first), np.bincount(owner, base[symbol], last - first)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[new].view(np.int64)), batch["doc_id"].slice(first, last - first).take(pa.array(owner[new])),
-                     pa.array(np.diff(np.append(new, len(tokens))).astype(np.int32))], names=["token", "doc_id", "times"])
-
-    return arrow_map(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "token long, doc_id long, times int")
-
-
-def _batches(batches):
-    for batch in batches:
-        for at in range(0, batch.num_rows, WORDS_PER_STEP):
-            yield batch.slice(at, WORDS_PER_STEP)
-
-
-def train(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, Mixer]:
-    """The predictors' counts, the byte code and the mixer, from all training tokens."""
-    spark = tokens.sparkSession
-    seen = tokens.where("n > 0").select("spelling", "n")
-
-    def count_bytes(batches):
-        total = np.zeros(256)
-        for batch in batches:
-            data = np.frombuffer(b" ".join([*batch["spelling"].to_pylist(), b""]), np.uint8)
-            sizes = np.diff(np.flatnonzero(data == 0x20), prepend=-1)
-            total += np.bincount(data, weights=np.repeat(batch["n"].to_numpy(), sizes), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256), pa.int32()), pa.array(total)], names=["byte", "n"])
-
-    counts = np.zeros(256)
-    for row in arrow_map(seen, count_bytes, "byte int, n double").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        counts[row["byte"]] = row["n"]
-    code, bits = byte_code(counts)
-
-    def count_bits(batches):
-        zeros, ones = np.zeros(SLOTS), np.zeros(SLOTS)
-        for batch in _batches(batches):
-            events = bit_events(batch["spelling"], code, bits)
-            times = batch["n"].to_numpy()[events.word].astype(float)
-            for slots in events.slots:
-                ones += np.bincount(slots, weights=times * events.bit, minlength=SLOTS) if len(slots) > SLOTS // 8 else 0
-                zeros += np.bincount(slots, weights=times * (1 - events.bit), minlength=SLOTS) if len(slots) > SLOTS // 8 else 0
-                if len(slots) <= SLOTS // 8:
-                    np.add.at(ones, slots, times * events.bit)
-                    np.add.at(zeros, slots, times * (1 - events.bit))
-        used = np.flatnonzero(zeros + ones)
-        for at in range(0, len(used), 1 << 18):
-            part = used[at : at + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(zeros[part]), pa.array(ones[part])], names=["slot", "zeros", "ones"])
-
-    # The table has SLOTS entries at any corpus size.
-    rows = (arrow_map(seen, count_bits, "slot int, zeros double, ones double").groupBy("slot")
-            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow())
-    table = np.zeros((2, SLOTS), np.float32)
-    table[:, rows["slot"].to_numpy()] = [rows["zeros"].to_numpy(), rows["ones"].to_numpy()]
-    shared = spark.sparkContext.broadcast(table)
-
-    def learn(batches):
-        mixer, words = Mixer.fresh(), 0
-        for step, batch in enumerate(_batches(batches)):
-            events, n = bit_events(batch["spelling"], code, bits), batch["n"].to_numpy()
-            zeros, ones = shared.value[0][events.slots], shared.value[1][events.slots]
-            # One occurrence is left out of what the predictors know, as if it came new.
-            ones = np.maximum(ones - events.bit, 0)
-            zeros = np.maximum(zeros - (1 - events.bit), 0)
-            mixer.learn(zeros, ones, events.depth, events.bit, n[events.word].astype(float), 0.5 / (1 + 0.02 * step))
-            words += len(n)
-        if words:
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (words, mixer.weights.ravel().tolist(), mixer.correction.ravel().tolist())], names=["words", "weights", "correction"])
-
-    learned = arrow_map(seen, learn, "words long, weights array<double>, correction array<double>")
-    mean = lambda name: (learned.select("words", F.posexplode(name).alias("place", "value")).groupBy("place")
-                         .agg((F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value")).orderBy("place"))
-    mixer = Mixer.fresh()
-    learned = materialize(learned)
-    if not learned.isEmpty():
-        mixer.weights = np.array([r["value"] for r in mean("weights").collect()]).reshape(GATES, CONTEXTS)
-        mixer.correction = np.array([r["value"] for r in mean("correction").collect()]).reshape(8, STEPS)
-    return shared, code, bits, mixer
-
-
-def token_scores(tokens: DataFrame, model) -> DataFrame:
-    """``token, n, score``: the base-10 logarithm of each token's probability."""
-    table, code, bits, mixer = model
+                    [pa.array(np.concatenate(keys).view(np.int64)), batch["doc_id"].slice(first, last - first).take(pa.array(owners)),
+                     pa.array(np.repeat([1, 0], [last - first, len(nothing)])),
+                     *[pa.array(np.concatenate([x, nothing]).astype(t)) for x, t in zip(columns, (np.int64, np.int64, float))]],
+                    names=["token", "doc_id", "rows", "n_tokens", "n_known", "base_score"])
+
+    code = shared.value
+    coded = int(code.counts.sum())
+    parts = arrow_map(docs.select("doc_id", "text"), run, "token long, doc_id long, rows long, n_tokens long, n_known long, base_score double")
+    single, n = F.col("rows") == 0, F.col("n")
+    log_share = lambda total: F.when(single, F.log10((n + 1) / F.lit(float(total)))).otherwise(0.0)
+    return parts.join(counts, "token", "left").select(
+        "doc_id", "rows", "n_tokens", (F.col("n_known") + F.when(single & (n > 0), 1).otherwise(0)).alias("n_known"),
+        (F.col("base_score") + log_share(known + distinct + 1)).alias("base_score"),
+        log_share(known - coded + distinct - len(code.tokens) + 1).alias("score"))
+
+
+def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
+    """``part, doc_id, held_out, events``: the tokens of each text with their contexts, grouped by what precedes them.
+
+    A frequent preceding word is split by the word before it, and a frequent pair by document as well.
+    """
 
     def run(batches):
-        for batch in _batches(batches):
-            events = bit_events(batch["spelling"], code, bits)
-            one = mixer.predict(table.value[0][events.slots], table.value[1][events.slots], events.depth)[0]
-            logs = np.bincount(events.word, weights=np.log10(np.where(events.bit, one, 1 - one)), minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["token"], batch["n"], pa.array(logs)], names=["token", "n", "score"])
-
-    return arrow_map(tokens, run, "token long, n long, score double")
+        code = shared.value
+        counts = np.append(code.counts, 0)
+        for batch in batches:
+            for first, last, data, offsets in text_chunks(batch["text"]):
+                tokens, begin = _tokens(Words(data, offsets))
+                owner, symbol = np.repeat(np.arange(last - first), np.diff(begin)), code.symbols(tokens)
+                inside = np.arange(len(tokens)) - begin[owner]
+                before = [np.where(inside >= back, np.roll(tokens, back), 0).astype(np.uint64) for back in (1, 2, 3)]
+                one = mix(before[0] + np.uint64(1))
+                two = mix(one + before[1])
+                three = mix(two + before[2])
+                often = [np.where(inside >= back, counts[np.roll(symbol, back)], counts[code.symbols(np.zeros(1, np.uint64))]) for back in (1, 2)]
+                shares = (np.minimum(*often) // GROUP_TOKENS + 1).astype(np.uint64)
+                salt = mix(offsets[owner] + owner + 1) % shares
+                part = (np.where(often[0] > GROUP_TOKENS // 4, mix(two + salt), one) % np.uint64(groups)).astype(np.int64)
+                # Repeats within a text are counted, not listed.
+                same = mix(three ^ mix((symbol * (last - first) + owner).astype(np.uint64)))
+                _, at, times = np.unique(same, return_index=True, return_counts=True)
+                order = np.lexsort((at, part[at], owner[at]))
+                at, times = at[order], times[order]
+                events = np.zeros(len(at), EVENT)
+                for k, context in enumerate((one, two, three)):
+                    events["contexts"][:, k] = context[at] >> np.uint64(32)
+                events["symbol"], events["times"] = symbol[at], times
+                new = np.flatnonzero(np.diff(owner[at] * groups + part[at], prepend=-1))
+                ends = np.append(new, len(at)) * EVENT.itemsize
+                rows = pa.array(owner[at[new]] + first)
+                blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(events.tobytes())])
+                yield pa.RecordBatch.from_arrays([pa.array(part[at[new]]), batch["doc_id"].take(rows), batch["held_out"].take(rows), blobs.cast(pa.binary())],
+                                                 names=["part", "doc_id", "held_out", "events"])
+
+    return arrow_map(docs, run, "part long, doc_id long, held_out boolean, events binary")
+
+
+def _bits(events: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bits of a batch of events: whose they are, their tree nodes, the bits and their three table slots."""
+    symbol = events["symbol"].astype(np.int64)
+    sizes = code.first[symbol + 1] - code.first[symbol]
+    owner = np.repeat(np.arange(len(events)), sizes)
+    at = np.arange(len(owner)) + np.repeat(code.first[symbol] - np.cumsum(sizes) + sizes, sizes)
+    node = code.node[at]
+    salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    contexts = np.ascontiguousarray(events["contexts"].T).astype(np.uint64)
+    slots = [((salt ^ contexts[k][owner]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for k in range(3)]
+    return owner, node, code.bit[at], slots
+
+
+def mixed_scores(events: DataFrame, shared) -> DataFrame:
+    """``doc_id, score``: log10 probabilities of the codes, summed by text within each group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        code, group = shared.value, group.sort_by("doc_id")
+        blobs = group["events"].to_pylist()
+        events = np.frombuffer(b"".join(blobs), EVENT)
+        row = np.repeat(np.arange(len(blobs)), [len(b) // EVENT.itemsize for b in blobs])
+        times = events["times"].astype(np.float32)
+        taught = np.where(np.asarray(group["held_out"].to_numpy(), bool)[row], np.float32(0), times)
+        seen = np.zeros((3, 2 << SLOT_BITS), np.float32)
+        for at in range(0, len(events), BATCH):
+            owner, _, bit, slots = _bits(events[at : at + BATCH], code)
+            weight = taught[at : at + BATCH][owner]
+            for k in range(3):
+                np.add.at(seen[k], slots[k] * 2 + bit, weight)
+        mixer, scores = Mixer(), np.zeros(len(blobs))
+        for at in range(0, len(events), BATCH):
+            owner, node, bit, slots = _bits(events[at : at + BATCH], code)
+            weight = taught[at : at + BATCH][owner]
+            # One occurrence of a training token is left out of what its predictors know, as if it came new.
+            own = np.minimum(weight, 1)
+            chances, totals = [code.prior[node]], []
+            for k in range(3):
+                ones = np.maximum(seen[k][slots[k] * 2 + 1] - own * bit, 0)
+                total = ones + np.maximum(seen[k][slots[k] * 2] - own * (1 - bit), 0)
+                chances.append((ones + BACKOFF * chances[-1]) / (total + BACKOFF))
+                totals.append(total)
+            one = mixer.step(np.stack(chances), np.stack(totals), bit, weight)
+            logs = np.log10(np.where(bit == 1, one, 1 - one)) * times[at : at + BATCH][owner]
+            scores += np.bincount(row[at : at + BATCH][owner], logs, len(scores))
+        return pa.table({"doc_id": group["doc_id"], "score": scores})
+
+    return events.groupBy("part").applyInArrow(run, "doc_id long, score double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -254,21 +284,27 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Texts for which ``held_out`` is true (null counts as false) teach the model nothing. ``score`` is the base-10
     logarithm of the text's probability, so its bits per byte are ``-score / log10(2) / bytes``. ``base_score``
-    is that of a unigram model with add-one smoothing; ``n_known`` counts tokens seen in training. A null or
-    empty text is its end token alone. Rows that share a ``doc_id`` get their common means.
+    is that of a unigram model with add-one smoothing; both take words unknown in training as one class.
+    ``n_known`` counts tokens seen in training. A null or empty text is its end token alone. Rows that share a
+    ``doc_id`` get their common means.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    tokens = materialize(token_table(docs, F.col("held_out")))
-    totals = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
-    scored = token_scores(tokens, train(tokens)).withColumn(
-        "base", F.log10((F.col("n") + 1) / F.lit(float(totals["n"] + totals["distinct"] + 1))))
-    times = F.col("times")
-    sums = (_postings(docs).join(scored, "token").groupBy("doc_id")
-            .agg(F.sum(times).alias("n_tokens"), F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
-                 F.sum(times * F.col("base")).alias("base_score"), F.sum(times * F.col("score")).alias("score"),
-                 F.sum(F.when(F.col("token") == 0, times)).alias("rows")))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    spark, counts = docs.sparkSession, materialize(token_counts(docs))
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
+    known, distinct = int(totals["n"]), int(totals["distinct"])
+    # Tokens seen once stand for new ones, so they have no code of their own.
+    top = counts.where("n > 1").orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    tokens, times = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(tokens)
+    shared = spark.sparkContext.broadcast(Code.build(tokens[order], times[order], known - int(times.sum())))
+
+    scores = mixed_scores(context_events(docs, shared, known // GROUP_TOKENS + 1), shared)
+    zero = [F.lit(0).cast("long").alias(name) for name in ("rows", "n_tokens", "n_known")]
+    sums = (unigram_sums(docs, counts, shared, known, distinct)
+            .unionByName(scores.select("doc_id", *zero, F.lit(0.0).alias("base_score"), "score"))
+            .groupBy(F.col("doc_id").alias("id")).agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base_score", "score")]))
     share = lambda name: F.col(name) / F.col("rows")
-    # Every row has one end token, so a document's ends tell how many rows share its id.
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out").join(sums.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
+    return (docs.select("doc_id", "held_out").join(sums, F.col("doc_id").eqNullSafe(F.col("id")))
             .select("doc_id", "held_out", share("n_tokens").cast("long").alias("n_tokens"), share("n_known").cast("long").alias("n_known"),
-                    F.lit(int(totals["n"])).cast("long").alias("train_tokens"), share("base_score").alias("base_score"), share("score").alias("score")))
+                    F.lit(known).cast("long").alias("train_tokens"), share("base_score").alias("base_score"), share("score").alias("score")))

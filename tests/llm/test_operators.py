@@ -144,6 +144,22 @@ def test_text_scores(docs):
         assert got[i]["score"] < 0
 
 
+def test_text_scores_profit_from_word_order(spark):
+    # Invented sentences in random order: each word tells the next, which single words' counts can't show.
+    rng = np.random.default_rng(5)
+    sentences = [" ".join(rng.choice(WORDS, 12)) for _ in range(12)]
+    texts = [(i, " ".join(rng.choice(sentences, 8))) for i in range(120)]
+    made = context_mixing.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 6 == 0).where("held_out").collect()
+    assert len(made) == 20 and all(0.5 * r["base_score"] < r["score"] for r in made)
+
+
+def test_codes_are_complete_and_short_for_frequent_tokens():
+    code = context_mixing.Code.build(np.arange(1, 6, dtype=np.uint64), np.array([50, 3, 20, 9, 2]), 7)
+    words = ["".join(map(str, code.bit[a:b])) for a, b in zip(code.first, code.first[1:])]
+    assert sum(2.0 ** -len(w) for w in words) == 1 and len(words[0]) == min(map(len, words))
+    assert not any(a != b and b.startswith(a) for a in words for b in words)
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     made = fingerprints.fingerprints(docs.select("doc_id", "text", F.concat("text", F.lit(" and a little more")).alias("longer")),
                                      fingerprints.rarity_ranks(docs), {"text": "print"}, {"near": ("text", "longer")}).collect()
