@@ -31,7 +31,7 @@ BATCH = 1 << 15
 BACKOFF = np.float32(0.6)  # weight of the shorter context's prediction, in occurrences
 SEEN_CLASSES = 5
 STEPS = 33
-EVENT = np.dtype([("contexts", "<u4", 3), ("symbol", "<u2"), ("times", "<u4")])
+EVENT = np.dtype([("before", "<u2", 3), ("symbol", "<u2"), ("times", "u1")])  # the last three symbols, nearest first
 
 
 @dataclass
@@ -81,6 +81,9 @@ class Code:
         return np.where(self.tokens[place] == tokens, place, len(self.tokens))
 
 
+_CLASS = np.minimum(np.ceil(np.log2(np.arange(1, 18))), SEEN_CLASSES - 1).astype(np.int64)
+
+
 def _stretch(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
@@ -90,11 +93,11 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def _fresh_weights() -> np.ndarray:
-    return np.tile(np.array([0, 0, 0.3, 0.7]), (SEEN_CLASSES**3, 1))
+    return np.tile(np.array([[0], [0], [0.3], [0.7]], np.float32), (1, SEEN_CLASSES**3))
 
 
 def _fresh_correction() -> np.ndarray:
-    return np.tile(_squash(np.linspace(-10, 10, STEPS)), (SEEN_CLASSES, 1))
+    return np.tile(_squash(np.linspace(-10, 10, STEPS)), (SEEN_CLASSES, 1)).astype(np.float32)
 
 
 @dataclass
@@ -106,12 +109,12 @@ class Mixer:
 
     def step(self, chances: np.ndarray, seen: np.ndarray, bit: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Probabilities of a 1 for a batch of bits; then learns from those with a ``weight``."""
-        inputs = _stretch(np.clip(chances, 1e-5, 1 - 1e-5))
-        classes = np.minimum(np.ceil(np.log2(seen + 1)).astype(np.int64), SEEN_CLASSES - 1)
+        inputs = _stretch(np.clip(chances, np.float32(1e-5), np.float32(1 - 1e-5)))
+        classes = _CLASS[np.minimum(seen, len(_CLASS) - 1).astype(np.int64)]
         gate = (classes[0] * SEEN_CLASSES + classes[1]) * SEEN_CLASSES + classes[2]
-        mixed = np.clip(sum(inputs[k] * self.weights[gate, k] for k in range(4)), -10, 10)
+        mixed = np.clip(sum(inputs[k] * self.weights[k][gate] for k in range(4)), -10, 10)
         plain = _squash(mixed)
-        place = (mixed + 10) * ((STEPS - 1) / 20)
+        place = (mixed + 10) * np.float32((STEPS - 1) / 20)
         cell = np.minimum(place.astype(np.int64), STEPS - 2)
         part, row = place - cell, classes[2]
         refined = self.correction[row, cell] * (1 - part) + self.correction[row, cell + 1] * part
@@ -119,16 +122,16 @@ class Mixer:
         taught = np.flatnonzero(weight)
         gate, weight, bit, plain_taught = gate[taught], weight[taught], bit[taught], plain[taught]
         error, spread = (bit - plain_taught) * weight, plain_taught * (1 - plain_taught) * weight
-        size = len(self.weights)
+        size = self.weights.shape[1]
         for k in range(4):
             # A Newton step along each weight, shared out as all four move at once.
             along = inputs[k][taught]
             slope, curve = np.bincount(gate, error * along, size), np.bincount(gate, spread * along**2, size)
-            self.weights[:, k] += 0.25 * slope / (curve + 20)
+            self.weights[k] += 0.25 * slope / (curve + 20)
         where = row[taught] * STEPS + cell[taught] + (part[taught] > 0.5)
         hits, ones = np.bincount(where, weight, self.correction.size), np.bincount(where, weight * bit, self.correction.size)
         flat = self.correction.ravel()
-        self.correction = (flat + 0.5 * (ones - hits * flat) / (hits + 200)).reshape(self.correction.shape)
+        self.correction = (flat + 0.5 * (ones - hits * flat) / (hits + 200)).astype(np.float32).reshape(self.correction.shape)
         return np.clip((plain + refined) / 2, 1e-6, 1 - 1e-6)
 
 
@@ -190,8 +193,9 @@ def unigram_sums(docs: DataFrame, counts: DataFrame, shared, known: int, distinc
 
 
 def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
-    """``part, doc_id, held_out, events``: the tokens of each text with their contexts, grouped by what precedes them.
+    """``part, doc_ids, held_out, sizes, events``: tokens with their contexts, grouped by what precedes them.
 
+    A row holds ``sizes[i]`` events of the text ``doc_ids[i]``, for each ``i``.
     A frequent preceding word is split by the word before it, and a frequent pair by document as well.
     """
 
@@ -203,31 +207,34 @@ def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
                 tokens, begin = _tokens(Words(data, offsets))
                 owner, symbol = np.repeat(np.arange(last - first), np.diff(begin)), code.symbols(tokens)
                 inside = np.arange(len(tokens)) - begin[owner]
-                before = [np.where(inside >= back, np.roll(tokens, back), 0).astype(np.uint64) for back in (1, 2, 3)]
-                one = mix(before[0] + np.uint64(1))
-                two = mix(one + before[1])
-                three = mix(two + before[2])
-                often = [np.where(inside >= back, counts[np.roll(symbol, back)], counts[code.symbols(np.zeros(1, np.uint64))]) for back in (1, 2)]
-                shares = (np.minimum(*often) // GROUP_TOKENS + 1).astype(np.uint64)
-                salt = mix(offsets[owner] + owner + 1) % shares
-                part = (np.where(often[0] > GROUP_TOKENS // 4, mix(two + salt), one) % np.uint64(groups)).astype(np.int64)
-                # Repeats within a text are counted, not listed.
-                same = mix(three ^ mix((symbol * (last - first) + owner).astype(np.uint64)))
+                end = code.symbols(np.zeros(1, np.uint64))[0]
+                before = [np.where(inside >= back, np.roll(symbol, back), end) for back in (1, 2, 3)]
+                often = [counts[before[0]], np.minimum(counts[before[0]], counts[before[1]])]
+                salt = mix(offsets[owner] + owner + 1) % (often[1] // GROUP_TOKENS + 1).astype(np.uint64)
+                pair = mix((before[0] << 16 | before[1]).astype(np.uint64)) + salt
+                word = np.where(before[0] == len(code.tokens), np.roll(tokens, 1), before[0].astype(np.uint64))
+                part = (mix(np.where(often[0] > GROUP_TOKENS // 4, pair, word)) % np.uint64(groups)).astype(np.int64)
+                # Repeats within a text are counted, not listed; a count beyond a byte takes several events.
+                same = mix((before[0] << 48 | before[1] << 32 | before[2] << 16 | symbol).astype(np.uint64)) ^ mix((part * (last - first) + owner).astype(np.uint64))
                 _, at, times = np.unique(same, return_index=True, return_counts=True)
-                order = np.lexsort((at, part[at], owner[at]))
+                order = np.lexsort((at, owner[at], part[at]))
                 at, times = at[order], times[order]
+                copies = (times + 254) // 255
+                at, times = np.repeat(at, copies), np.repeat(times, copies) - 255 * (np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies))
                 events = np.zeros(len(at), EVENT)
-                for k, context in enumerate((one, two, three)):
-                    events["contexts"][:, k] = context[at] >> np.uint64(32)
-                events["symbol"], events["times"] = symbol[at], times
-                new = np.flatnonzero(np.diff(owner[at] * groups + part[at], prepend=-1))
-                ends = np.append(new, len(at)) * EVENT.itemsize
-                rows = pa.array(owner[at[new]] + first)
-                blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(events.tobytes())])
-                yield pa.RecordBatch.from_arrays([pa.array(part[at[new]]), batch["doc_id"].take(rows), batch["held_out"].take(rows), blobs.cast(pa.binary())],
-                                                 names=["part", "doc_id", "held_out", "events"])
+                events["before"], events["symbol"], events["times"] = np.stack(before, 1)[at], symbol[at], np.minimum(times, 255)
+                texts = np.flatnonzero(np.diff(part[at] * (last - first) + owner[at], prepend=-1))
+                rows = np.flatnonzero(np.diff(part[at[texts]], prepend=-1))
+                lists = lambda values: pa.ListArray.from_arrays(pa.array(np.append(rows, len(texts)), pa.int32()), values)
+                which = pa.array(owner[at[texts]] + first)
+                ends = np.append(texts[rows], len(at)) * EVENT.itemsize
+                blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(events.tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[at[texts[rows]]]), lists(batch["doc_id"].take(which)), lists(batch["held_out"].take(which)),
+                     lists(pa.array(np.diff(np.append(texts, len(at))), pa.int32())), blobs.cast(pa.binary())],
+                    names=["part", "doc_ids", "held_out", "sizes", "events"])
 
-    return arrow_map(docs, run, "part long, doc_id long, held_out boolean, events binary")
+    return arrow_map(docs, run, "part long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, events binary")
 
 
 def _bits(events: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -238,7 +245,8 @@ def _bits(events: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.nd
     at = np.arange(len(owner)) + np.repeat(code.first[symbol] - np.cumsum(sizes) + sizes, sizes)
     node = code.node[at]
     salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    contexts = np.ascontiguousarray(events["contexts"].T).astype(np.uint64)
+    before = events["before"].astype(np.uint64).T + np.uint64(1)
+    contexts = [mix(before[0]), mix(before[0] << np.uint64(20) | before[1]), mix(before[0] << np.uint64(40) | before[1] << np.uint64(20) | before[2])]
     slots = [((salt ^ contexts[k][owner]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for k in range(3)]
     return owner, node, code.bit[at], slots
 
@@ -247,19 +255,23 @@ def mixed_scores(events: DataFrame, shared) -> DataFrame:
     """``doc_id, score``: log10 probabilities of the codes, summed by text within each group."""
 
     def run(group: pa.Table) -> pa.Table:
-        code, group = shared.value, group.sort_by("doc_id")
-        blobs = group["events"].to_pylist()
-        events = np.frombuffer(b"".join(blobs), EVENT)
-        row = np.repeat(np.arange(len(blobs)), [len(b) // EVENT.itemsize for b in blobs])
-        times = events["times"].astype(np.float32)
-        taught = np.where(np.asarray(group["held_out"].to_numpy(), bool)[row], np.float32(0), times)
+        code = shared.value
+        listed = np.frombuffer(b"".join(group["events"].to_pylist()), EVENT)
+        flat = {name: group[name].combine_chunks().flatten() for name in ("doc_ids", "held_out", "sizes")}
+        text = np.repeat(np.arange(len(flat["sizes"])), flat["sizes"].to_numpy())
+        out = np.asarray(flat["held_out"].to_numpy(zero_copy_only=False), bool)[text]
+        # Equal events of all texts are predicted once, in an order that does not depend on how rows arrive.
+        key = np.ascontiguousarray(np.column_stack([listed["before"], listed["symbol"]])).view("<u8").ravel()
+        _, at, event = np.unique(mix(key) ^ out, return_index=True, return_inverse=True)
+        events = listed[at]
+        taught = np.bincount(event, np.where(out, 0, listed["times"]), len(at)).astype(np.float32)
         seen = np.zeros((3, 2 << SLOT_BITS), np.float32)
         for at in range(0, len(events), BATCH):
             owner, _, bit, slots = _bits(events[at : at + BATCH], code)
             weight = taught[at : at + BATCH][owner]
             for k in range(3):
                 np.add.at(seen[k], slots[k] * 2 + bit, weight)
-        mixer, scores = Mixer(), np.zeros(len(blobs))
+        mixer, logs = Mixer(), np.zeros(len(events))
         for at in range(0, len(events), BATCH):
             owner, node, bit, slots = _bits(events[at : at + BATCH], code)
             weight = taught[at : at + BATCH][owner]
@@ -272,9 +284,9 @@ def mixed_scores(events: DataFrame, shared) -> DataFrame:
                 chances.append((ones + BACKOFF * chances[-1]) / (total + BACKOFF))
                 totals.append(total)
             one = mixer.step(np.stack(chances), np.stack(totals), bit, weight)
-            logs = np.log10(np.where(bit == 1, one, 1 - one)) * times[at : at + BATCH][owner]
-            scores += np.bincount(row[at : at + BATCH][owner], logs, len(scores))
-        return pa.table({"doc_id": group["doc_id"], "score": scores})
+            logs[at : at + BATCH] = np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), min(BATCH, len(events) - at))
+        scores = np.bincount(text, logs[event] * listed["times"], len(flat["sizes"]))
+        return pa.table({"doc_id": flat["doc_ids"], "score": scores})
 
     return events.groupBy("part").applyInArrow(run, "doc_id long, score double")
 
