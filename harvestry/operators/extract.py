@@ -68,8 +68,12 @@ def _arrow_type(dt):
     raise TypeError(dt)
 
 
-def map_pages(pages: DataFrame, locate, out_schema: T.StructType) -> DataFrame:
-    """Run ``locate(url, html) -> iterable of dicts`` over (url, html) rows in Arrow batches."""
+def map_pages(pages: DataFrame, locate, out_schema: T.StructType, carry: tuple = ()) -> DataFrame:
+    """Run ``locate(url, html) -> iterable of dicts`` over (url, html) rows in Arrow batches.
+
+    Every record also gets its page's ``carry`` columns, so that pages need not be joined back.
+    """
+    out_schema = T.StructType([*out_schema.fields, *[pages.schema[name] for name in carry]])
     ship_package(pages.sparkSession)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
     names = [f.name for f in out_schema.fields]
@@ -79,15 +83,17 @@ def map_pages(pages: DataFrame, locate, out_schema: T.StructType) -> DataFrame:
             urls = batch.column("url").to_pylist()
             docs = batch.column("html").to_pylist()
             cols = {n: [] for n in names}
-            for url, doc in zip(urls, docs):
+            carried = batch.select(list(carry)).to_pylist() if carry else [{}] * len(urls)
+            for url, doc, page in zip(urls, docs, carried):
                 if doc is None:
                     continue
                 for rec in locate(url, doc):
+                    rec = {**rec, **page}
                     for n in names:
                         cols[n].append(rec.get(n))
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
-    return pages.select("url", "html").mapInArrow(run, out_schema)
+    return pages.select("url", "html", *carry).mapInArrow(run, out_schema)
 
 
 S, I, D, B = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
@@ -204,9 +210,9 @@ def _locate_biz_anchors(url, doc):
     return [{"url": url, "anchor_ord": i, **a} for i, a in enumerate(hx.anchors(hx.parse(doc), "/biz/"))]
 
 
-def business_anchors(pages: DataFrame) -> DataFrame:
+def business_anchors(pages: DataFrame, carry: tuple = ()) -> DataFrame:
     """Every anchor whose href starts with ``/biz/`` (raw text, no separator), in order."""
-    return map_pages(pages, _locate_biz_anchors, ANCHOR_SCHEMA)
+    return map_pages(pages, _locate_biz_anchors, ANCHOR_SCHEMA, carry)
 
 
 TAG_SPAN_SCHEMA = _schema(("url", S), ("span_ord", I), ("tags_text", S))
@@ -217,8 +223,8 @@ def _locate_tag_spans(url, doc):
             for i, t in enumerate(hx.spans_with_class(hx.parse(doc), "tag-text"))]
 
 
-def tag_spans(pages: DataFrame) -> DataFrame:
-    return map_pages(pages, _locate_tag_spans, TAG_SPAN_SCHEMA)
+def tag_spans(pages: DataFrame, carry: tuple = ()) -> DataFrame:
+    return map_pages(pages, _locate_tag_spans, TAG_SPAN_SCHEMA, carry)
 
 
 PARAGRAPH_SCHEMA = _schema(("url", S), ("element_ord", I), ("text", S))
@@ -228,8 +234,8 @@ def _locate_paragraphs(url, doc):
     return [{"url": url, "element_ord": i, "text": t} for i, t in enumerate(hx.paragraphs(hx.parse(doc)))]
 
 
-def paragraphs(pages: DataFrame) -> DataFrame:
-    return map_pages(pages, _locate_paragraphs, PARAGRAPH_SCHEMA)
+def paragraphs(pages: DataFrame, carry: tuple = ()) -> DataFrame:
+    return map_pages(pages, _locate_paragraphs, PARAGRAPH_SCHEMA, carry)
 
 
 # North American phone number: optional "(", 3-3-4 ASCII digits, separators of

@@ -80,14 +80,15 @@ def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: boo
                urls: DataFrame | None = None) -> DataFrame:
     """One row per URL with the earliest usable capture's html (NULL when none is usable).
 
-    ``kinds``, ``usable_only`` and ``urls`` (a frame with a ``url`` column) narrow the
-    result before the html is attached, so only the wanted pages' html is shuffled.
+    ``kinds`` keeps only captures made as one of these kinds. The scan applies it, so pages
+    of other kinds are neither judged nor shuffled. ``usable_only`` and ``urls`` (a frame
+    with a ``url`` column) narrow the chosen captures before their html is attached.
     """
+    if kinds is not None:
+        captures = captures.filter(F.col("kind").isin(*kinds))
     chosen = choose_captures(captures)
     if urls is not None:
         chosen = chosen.join(urls.select("url").distinct(), "url", "left_semi")
-    if kinds is not None:
-        chosen = chosen.filter(F.col("kind").isin(*kinds))
     if usable_only:
         chosen = chosen.filter("usable")
     html = captures.filter(usable(captures)).select(F.col("page_id").alias("_pid"), "html")
