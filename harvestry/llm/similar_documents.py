@@ -27,7 +27,7 @@ from harvestry.session import materialize
 WIDTH, PERCENT = 5, 80
 COMMON, COMMON_SHARE = 3, 16
 FREQUENT = 1000
-LEADERS, TURNS = 3, 4
+LEADERS, TURNS, WORTH_A_TURN = 3, 4, 50
 MEMBERS = 256
 
 
@@ -197,10 +197,13 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         if circles is None:
             circles = leaders.where("place = 1").select("doc_id", F.col("leader").alias("circle"))
         found = _linked(leaders.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), sets, percent)
-        if found.isEmpty():
+        n_found = found.count()
+        if n_found:
+            links = found if links is None else links.unionAll(found)
+            groups = components(links)
+        # Turns only save comparisons in the matrix, which finds every link they leave.
+        if n_found * WORTH_A_TURN < leaders.count():
             break
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
     more = _links_across(_grouped(entries, groups), circles, sets, percent)
     if not more.isEmpty():
         groups = components(more if links is None else links.unionAll(more))
