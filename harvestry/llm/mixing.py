@@ -17,6 +17,7 @@ from harvestry.session import materialize
 
 WEIGHTS = (5, 2, 1)
 BINS = 1 << 14
+TOLERANCE = 1e-6  # by which part of its target a source's expected words may miss it
 
 
 def word_count(text: Column) -> Column:
@@ -48,7 +49,10 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = 1.
 
 
 def _newton(counts: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
-    """One guarded Newton step for every source: a step outside the bracket is replaced by its middle."""
+    """One guarded Newton step for every source: a step outside the bracket is replaced by its middle.
+
+    A solved tilt is an end of its bracket, so the ends belong to it. ``miss`` is the relative error before the step.
+    """
     rate = 1 / (1 + F.exp(-F.col("tilt") * F.col("x")))
     words = F.col("x") * F.col("n")
     moments = (counts.join(tilts, "source_key")
@@ -58,12 +62,12 @@ def _newton(counts: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
     over = F.col("got") > F.col("goal")
     low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
     step = F.col("tilt") - (F.col("got") - F.col("goal")) / F.greatest(F.col("slope"), F.lit(1e-300))
-    return moments.select("source_key", F.when((step > low) & (step < high), step).otherwise((low + high) / 2).alias("tilt"),
-                          low.alias("low"), high.alias("high"), "goal")
+    return moments.select("source_key", F.when((step >= low) & (step <= high), step).otherwise((low + high) / 2).alias("tilt"),
+                          low.alias("low"), high.alias("high"), "goal", (F.abs(F.col("got") - F.col("goal")) / F.col("goal")).alias("miss"))
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share: float = 1.5, max_copies: int = 2,
-                rounds: int = 2, steps: int = 4) -> DataFrame:
+                steps: int = 4) -> DataFrame:
     """How often the mix takes each document.
 
     Returns all columns of ``docs`` plus ``size``, ``source_size``, ``target`` and ``copies`` (0 to
@@ -78,20 +82,25 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share:
     sized = materialize(docs.select("doc_id", "source", size.alias("size"), key.alias("source_key")))
     counts = materialize(sized.groupBy("source_key", "source", "size").agg(F.count("*").alias("n")))
     sizes = counts.groupBy("source_key", "source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"),
-                                                       F.sum("n").alias("docs"))
+                                                       F.sum("n").alias("docs"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least"))
     targets = materialize(source_targets(sizes.select("source", "source_size"), weights, share, max_copies)
-                          .join(sizes.select("source_key", F.col("source").alias("of"), "docs"),
+                          .join(sizes.select("source_key", F.col("source").alias("of"), "docs", "least"),
                                 F.col("source").eqNullSafe(F.col("of"))).drop("of", "source"))
     mean = F.greatest(F.col("source_size") / F.col("docs"), F.lit(1e-9))
     scaled = materialize(counts.join(targets, "source_key")
                          .select("source_key", (F.col("size") / mean).alias("x"), "n").where("x > 0"))
-    tilts = targets.where((F.col("target") > 0) & (F.col("target") < max_copies * F.col("source_size"))).select(
-        "source_key", F.lit(0.0).alias("tilt"), F.lit(-64.0).alias("low"), F.lit(64.0).alias("high"),
+    # At this tilt the smallest document has the source's mean rate, so the solution lies between it and 0.
+    full = max_copies * F.col("source_size")
+    bound = F.log(F.col("target") / (full - F.col("target"))) * mean / F.col("least")
+    tilts = targets.where((F.col("target") > 0) & (F.col("target") < full)).select(
+        "source_key", F.lit(0.0).alias("tilt"), F.least(bound, F.lit(0.0)).alias("low"), F.greatest(bound, F.lit(0.0)).alias("high"),
         (F.col("target") / mean).alias("goal"))
-    for _ in range(rounds):
+    solved = False
+    while not solved:
         for _ in range(steps):
             tilts = _newton(scaled, tilts, max_copies)
         tilts = materialize(tilts)
+        solved = tilts.where(F.col("miss") > TOLERANCE).isEmpty()
     goals = targets.join(tilts.select("source_key", "tilt"), "source_key", "left").select(
         "source_key", "source_size", "target", F.col("tilt"), mean.alias("mean"))
     rate = F.when(F.col("target") >= max_copies * F.col("source_size"), F.lit(float(max_copies))).otherwise(

@@ -235,6 +235,19 @@ def test_mix_meets_targets(spark):
         assert abs(taken[s] - target[s]) <= 200
 
 
+def test_mix_repeats_longer_texts_more_as_its_rates_say(spark):
+    texts = [(i, "w " * (10, 40, 100, 300)[i % 4], "s") for i in range(8000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    for share in (1.2, 1.5, 1.8):
+        got = mixing.mix_sources(docs, mixing.word_count(F.col("text")), share=share).groupBy("size").agg(F.avg("copies").alias("copies")).collect()
+        sizes, low, high = np.array([10, 40, 100, 300]), 0.0, 1.0
+        for _ in range(60):
+            tilt = (low + high) / 2
+            rates = 2 / (1 + np.exp(-tilt * sizes))
+            low, high = (low, tilt) if (rates * sizes).sum() > share * sizes.sum() else (tilt, high)
+        assert [r["copies"] for r in sorted(got)] == pytest.approx(rates.tolist(), abs=0.05)
+
+
 def test_fluency_finds_noise(spark):
     rng = np.random.default_rng(6)
     texts = [(i, " ".join(rng.choice(WORDS, int(rng.integers(1, 200)))), ("en", "fr", None)[i % 3], 0) for i in range(400)]
