@@ -120,29 +120,46 @@ def _leaders(rows: DataFrame, turn: int) -> DataFrame:
     return materialize(offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS).select("doc_id", "leader", "place"))
 
 
+def _cells(opened: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who is compared with whom: documents that ask and members that are held, by ``held_by, part, block, ask``.
+
+    Both sides of a cell have about ``MEMBERS`` documents at most. A circle's large groups are parts of their own,
+    which no document of the same group asks; its small groups share one part.
+    """
+    parts = members.groupBy("held_by", "group").agg(F.count("*").alias("n")).withColumn(
+        "part", F.when(F.col("n") > MEMBERS, F.col("group").cast("string")).otherwise(""))
+    blocks = parts.groupBy("held_by", "part").agg(
+        F.ceil(F.sum("n") / MEMBERS).cast("int").alias("blocks"), F.min("group").alias("low"), F.max("group").alias("high"))
+    # A part in which all documents are of one group has nothing new for that group.
+    asking = opened.join(blocks, "held_by").where("low < group or high > group").select("doc_id", "group", "held_by", "part", "blocks")
+    asks = asking.groupBy("held_by", "part", "blocks").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("asks"))
+    share = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    columns = ["doc_id", "group", "held_by", "part"]
+    return (asking.join(asks.drop("blocks"), ["held_by", "part"]).select(*columns, every("blocks").alias("block"), share("asks").alias("ask")),
+            members.join(parts.drop("n"), ["held_by", "group"]).join(asks, ["held_by", "part"])
+            .select(*columns, share("blocks").alias("block"), every("asks").alias("ask")))
+
+
 def _links_across(rows: DataFrame, circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All missing connections between groups, by the token-group matrix.
 
     The matrix has documents by circle: those whose tokens the same leader shares most. It tells how many of a
-    document's tokens a circle holds. Circles that hold enough are opened: the document goes to every block of
-    their members and is compared with each. One link to each other group in a block is enough to join them.
+    document's tokens a circle holds. Circles that hold enough are opened: the document is compared with their
+    members of other groups, block by block. One link to each other group in a block is enough to join them.
     """
     rows = materialize(rows.join(circles, "doc_id", "left").withColumn("circle", F.coalesce("circle", "doc_id")))
     matrix = rows.select("token", F.col("circle").alias("held_by")).distinct()
     opened = materialize(rows.join(matrix, "token").groupBy("doc_id", "group", "need", "held_by")
                          .agg(F.count("*").alias("shares")).where("shares >= need").select("doc_id", "group", "held_by"))
-    # A circle in which all documents are of one group has nothing new for that group.
-    members = rows.select("doc_id", "group", F.col("circle").alias("held_by")).distinct()
-    blocks = members.groupBy("held_by").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"), F.min("group").alias("low"), F.max("group").alias("high"))
-    queries = opened.join(blocks, "held_by").where("low < group or high > group").select(
-        "doc_id", "group", "held_by", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    members = members.join(blocks, "held_by").select("doc_id", "group", "held_by", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"))
+    queries, members = _cells(opened, materialize(rows.select("doc_id", "group", F.col("circle").alias("held_by")).distinct()))
+
+    cell = ("held_by", "part", "block", "ask")
 
     def with_sets(df: DataFrame, name: str):
         own = sets.select(F.col("doc_id").alias(f"{name}_id"), F.col("tokens").alias(f"{name}_tokens"))
         return df.join(own, F.col("doc_id") == F.col(f"{name}_id")).select(
-            F.col("held_by").alias(f"{name}_by"), F.col("block").alias(f"{name}_block"), F.col("group").alias(f"{name}_group"), f"{name}_id", f"{name}_tokens"
-        ).groupBy(f"{name}_by", f"{name}_block")
+            *[F.col(c).alias(f"{name}_{c}") for c in (*cell, "group")], f"{name}_id", f"{name}_tokens").groupBy(*[f"{name}_{c}" for c in cell])
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -104,6 +104,22 @@ def test_similar_groups_equal_all_pairs(spark, seed):
     assert {tuple(r) for r in got} == brute_components(texts)
 
 
+def test_similar_groups_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "MEMBERS", 4)
+    monkeypatch.setattr(similar_documents, "TURNS", 1)
+    test_similar_groups_equal_all_pairs(spark, 5)
+
+
+def test_a_large_group_is_compared_in_bounded_cells_and_not_with_itself(spark):
+    # All documents have one circle; only the last is of another group.
+    rows = spark.range(3001).selectExpr("id as doc_id", "if(id = 3000, 3000L, 0L) as group", "7L as held_by")
+    asked, held = (df.toPandas() for df in similar_documents._cells(rows, rows))
+    cell = ["held_by", "part", "block", "ask"]
+    assert max(df.groupby(cell).size().max() for df in (asked, held)) < 1.5 * similar_documents.MEMBERS
+    met = asked.merge(held, on=cell)
+    assert set(zip(met["doc_id_x"], met["doc_id_y"])) - {(3000, 3000)} == {(i, 3000) for i in range(3000)} | {(3000, i) for i in range(3000)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 16))
