@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents, found by hashing sentences and lines.
 
-Each text is cut into units: lines, and the sentences within them. A unit's digest is taken from its words
-with A-Z lowered and blanks unified. Globally, the occurrence of smallest ``(doc_id, start)`` is kept and all
-others are removed; their character offsets in the original text are returned.
+Each text is cut into sentences, which end at line ends at the latest. A long sentence is a unit. A short one counts
+with as many that follow as make a unit, and with as many that precede, so that every run of whole sentences or lines
+is covered by units once it is long enough. A unit's digest is taken from its words with A-Z lowered and blanks
+unified, and from its line ends. Globally, the occurrence of smallest ``(doc_id, start)`` is kept and all others are
+removed; their character offsets in the original text are returned.
 """
 
 from __future__ import annotations
@@ -23,20 +25,39 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 UNITS = "digest binary, doc_id long, start int, end int"
 
 
+def _spans(text: str, min_chars: int) -> dict[tuple[int, int], bytes]:
+    """The units of a text: from where to where, and their normalised words."""
+    starts, ends, keys = [], [], []
+    for unit in _UNIT.finditer(text):
+        if stripped := unit[0].lstrip():
+            start = unit.end() - len(stripped)
+            gap = b"\n" if ends and "\n" in text[ends[-1] : start] else b" "
+            keys.append(gap + b" ".join(stripped.encode("utf-8", "replace").translate(_LOWER).split()))
+            starts.append(start)
+            ends.append(unit.end())
+    found = {}
+    for i, key in enumerate(keys):
+        for step in (1, -1) if len(key) <= min_chars else (1,):
+            at, size = i, len(key) - 1
+            while size < min_chars and 0 <= at + step < len(keys):
+                at += step
+                size += len(keys[at])
+            if size >= min_chars:
+                first, last = min(i, at), max(i, at)
+                found[starts[first], ends[last]] = b"".join(keys[first : last + 1])[1:]
+    return found
+
+
 def _units(min_chars):
     def cut(batches):
         for batch in batches:
             digests, ids, starts, ends = [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                for unit in _UNIT.finditer(text or "") if doc_id is not None else ():
-                    if unit.end() - unit.start() < min_chars:
-                        continue
-                    key = b" ".join(unit[0].encode("utf-8", "replace").translate(_LOWER).split())
-                    if len(key) >= min_chars:
-                        digests.append(hashlib.blake2b(key, digest_size=16).digest())
-                        ids.append(doc_id)
-                        starts.append(unit.end() - len(unit[0].lstrip()))
-                        ends.append(unit.end())
+                for (start, end), key in _spans(text or "", min_chars).items() if doc_id is not None else ():
+                    digests.append(hashlib.blake2b(key, digest_size=16).digest())
+                    ids.append(doc_id)
+                    starts.append(start)
+                    ends.append(end)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
                  pa.array(ends, pa.int32())], names=["digest", "doc_id", "start", "end"])
@@ -44,19 +65,20 @@ def _units(min_chars):
 
 
 def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per removed occurrence: ``doc_id``, its span ``[start, end)`` in characters of the original
+    """One row per removed unit: ``doc_id``, its span ``[start, end)`` in characters of the original
     text, and the kept occurrence (``kept_doc_id``, ``kept_start``).
 
-    Units of fewer than ``min_chars`` bytes after normalising never count, so short phrases stay. Null and
+    Spans may overlap. Units have ``min_chars`` bytes or more after normalising, so short phrases alone stay. Null and
     empty texts and rows without ``doc_id`` have no units. A passage repeated within one document is removed
-    after its first occurrence; a row repeated as a whole is the same occurrence and loses nothing.
+    after its first occurrence, which later ones never cut into; a row repeated as a whole is the same occurrence
+    and loses nothing.
     """
     units = materialize(arrow_map(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),
                                   _units(min_chars), UNITS))
-    kept = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("kept"),
-                                        F.max(F.struct("doc_id", "start")).alias("last"))
+    kept = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("kept"),
+                                        F.max(F.struct("doc_id", "start", "end")).alias("last"))
             .where("kept < last").select("digest", "kept"))
-    return (units.join(kept, "digest").where(F.struct("doc_id", "start") > F.col("kept"))
+    return (units.join(kept, "digest").where((F.col("doc_id") > F.col("kept.doc_id")) | (F.col("start") >= F.col("kept.end")))
             .select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.start").alias("kept_start")))
 

@@ -197,6 +197,18 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert left[1] == texts[0][1] and passage not in left[2] and left[4] is None
 
 
+def test_repeated_runs_of_short_sentences_and_lines_go(spark):
+    # Invented sentences and lines, each too short to count alone.
+    talk = "We went out. It rained. Nobody came. So we sat. Then it got dark. We left."
+    items = "two apples\none pear\nsome bread\na jar of honey\nsalt"
+    texts = {1: f"{talk} The end of one.\n{items}\nfirst", 2: f"Hello. {talk} Bye.\nsecond", 3: f"third\n{items}\nlast", 4: "Ha ha. " * 30}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in repeated_passages.remove_passages(docs, repeated_passages.repeated_passages(docs)).collect()}
+    assert left[1] == texts[1]
+    assert left[2].split() == ["Hello.", "Bye.", "second"] and left[3].split() == ["third", "last"]
+    assert 40 <= len(left[4].strip()) < 60
+
+
 def test_packing_keeps_every_id_once(docs):
     from tokenizers import Tokenizer
 
