@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,35 @@ def ascii_lower(text: Column) -> Column:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:
+    """Tables of whole groups from batches sorted by ``key``, each of as few groups as have ``rows`` rows together."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.num_rows > rows:
+            keys = held[key].to_numpy()
+            start = 0
+            for end in (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist():
+                if end - start >= rows:
+                    yield held.slice(start, end - start)
+                    start = end
+            held = held.slice(start)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def map_groups(df: DataFrame, key: str, function: Callable, schema: str, rows: int = 1) -> DataFrame:
+    """Applies ``function`` to tables of whole groups of ``key`` (a non-null number), of ``rows`` rows or more.
+
+    Small groups share a call, which a function per group can't; a group must fit one task's memory.
+    """
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key)
+
+    def run(batches):
+        for table in whole_groups(batches, key, rows):
+            yield from function(table)
+
+    return arrow_map(dealt, run, schema)

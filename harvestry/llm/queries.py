@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.llm import context_mixing, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
+from harvestry.llm import context_mixing, language, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
 from harvestry.llm.frames import read
 from harvestry.llm.tokens import tokenizer_path
 
@@ -58,3 +58,12 @@ def fluent_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that read like trusted text of their language; the others are left out."""
     judged = quality.fluency(read(spark, folder, "documents"), read(spark, folder, "labels"))
     return judged.where("fluent").select("doc_id", "lang", "bits_per_symbol", "limit")
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text; one document in five is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language.identified(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
