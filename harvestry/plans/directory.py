@@ -108,13 +108,13 @@ def chosen_rows(flagged: DataFrame) -> DataFrame:
     )
 
 
-def audit_records(flagged: DataFrame, rules: DataFrame) -> DataFrame:
+def audit_records(flagged: DataFrame, rules: DataFrame, extra: tuple = ()) -> DataFrame:
     chosen = rl.with_rules(flagged.filter("selected").drop(*[f"r_{k}" for k in rl.RULE_KINDS]), rules)
     return chosen.select("category", "state", "city", F.col("name").alias("name"), "categories",
-                         "profile_url", rl.suspicious("categories").alias("suspicious"))
+                         "profile_url", rl.suspicious("categories").alias("suspicious"), *extra)
 
 
-def rejected_records(flagged: DataFrame) -> DataFrame:
+def rejected_records(flagged: DataFrame, extra: tuple = ()) -> DataFrame:
     """Examined candidates rejected on detail tags that are otherwise complete."""
     complete = (~tx.is_missing("phone") & ~tx.is_missing("website") & ~tx.is_blank("address")
                 & ~checks.image_missing("image_url"))
@@ -123,7 +123,7 @@ def rejected_records(flagged: DataFrame) -> DataFrame:
         "category", "state", "city", "name", "categories", "phone", "website",
         F.coalesce(tx.blank_to_null(tx.strip_hours("address")), F.col("address")).alias("address"),
         "rating", "profile_url", "image_url",
-        F.lit("detail_tags").alias("rejected_from"), F.col("reason").alias("reject_reason"),
+        F.lit("detail_tags").alias("rejected_from"), F.col("reason").alias("reject_reason"), *extra,
     )
 
 

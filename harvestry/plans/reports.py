@@ -58,14 +58,15 @@ def upsert_metadata(spark: SparkSession, folder: str, category: str = "cycling_o
 
 # ------------------------------------------------------------------- reports
 
-def overview(t: Tables) -> DataFrame:
-    d = t.prior_directory.groupBy("category").agg(F.count(F.lit(1)).alias("directory_rows"))
-    m = t.prior_marketplace.groupBy("category").agg(F.count(F.lit(1)).alias("marketplace_rows"))
-    meta = t.run_metadata.select(
+def overview(categories: DataFrame, directory: DataFrame, marketplace: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Every row of ``categories`` with the row counts of both tables and what the metadata says of it."""
+    d = directory.groupBy("category").agg(F.count(F.lit(1)).alias("directory_rows"))
+    m = marketplace.groupBy("category").agg(F.count(F.lit(1)).alias("marketplace_rows"))
+    meta = metadata.select(
         "category", "date_extracted",
         F.transform(F.split("source", ","), lambda s: tx.strip_ws(s)).alias("_src"),
         F.lit(True).alias("_has_meta"))
-    out = t.categories.join(d, "category", "left").join(m, "category", "left").join(meta, "category", "left")
+    out = categories.join(d, "category", "left").join(m, "category", "left").join(meta, "category", "left")
     d_rows = F.coalesce("directory_rows", F.lit(0)).cast("long")
     m_rows = F.coalesce("marketplace_rows", F.lit(0)).cast("long")
     first = F.try_element_at("_src", F.lit(1))
@@ -81,7 +82,11 @@ def overview(t: Tables) -> DataFrame:
 
 def category_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared category in order with row counts, date, sources and Done or Pending."""
-    return overview(Tables(spark, folder))
+    return stored_overview(Tables(spark, folder))
+
+
+def stored_overview(t: Tables) -> DataFrame:
+    return overview(t.categories, t.prior_directory, t.prior_marketplace, t.run_metadata)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +139,7 @@ def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     rows = published_rows(t).checkpoint(eager=True)
     for dataset in ("directory", "marketplace"):
         ls.write_partitioned(rows.filter(F.col("dataset") == dataset), f"{out}/{dataset}", sort_by=["row_ord"])
-    overview(t).write.mode("overwrite").parquet(f"{out}/category_overview")
+    stored_overview(t).write.mode("overwrite").parquet(f"{out}/category_overview")
     parts = []
     for dataset in ("directory", "marketplace"):
         back = spark.read.schema(rows.schema).parquet(f"{out}/{dataset}")
