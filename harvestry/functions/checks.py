@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import col, is_blank, is_missing, strip_ws
+from harvestry.functions.text import is_blank, is_missing, lower_letters, strip_ws
 from harvestry.sources.tables import checked_broadcast
 
 PLACEHOLDER_IMAGE_MARKER = "default_avatar"
@@ -20,20 +20,20 @@ REQUIRED_BY_PRESET = {
 
 def city_aliases(city_exceptions: DataFrame) -> DataFrame:
     """Exceptions keyed by lower-cased city: ``city_key``, ``address_alias``, ``search_location``."""
-    folded = city_exceptions.groupBy(F.lower(F.col("city")).alias("city_key")).agg(
+    folded = city_exceptions.groupBy(lower_letters("city").alias("city_key")).agg(
         F.min(F.struct("city", "address_alias", "search_location")).alias("x")
     ).select("city_key", "x.address_alias", "x.search_location")
     return checked_broadcast(folded, "city_exceptions#folded")
 
 
 def with_alias(df: DataFrame, aliases: DataFrame, city: str = "city") -> DataFrame:
-    return df.join(aliases, F.lower(df[city]) == aliases["city_key"], "left").drop("city_key")
+    return df.join(aliases, lower_letters(df[city]) == aliases["city_key"], "left").drop("city_key")
 
 
 def city_passes(address, city, alias: Column) -> Column:
     """Blank address, or the lower-cased address contains the alias (else the city)."""
-    target = F.coalesce(alias, F.lower(col(city)))
-    hit = F.coalesce(F.contains(F.lower(col(address)), target), F.lit(False))
+    target = F.coalesce(alias, lower_letters(city))
+    hit = F.coalesce(F.contains(lower_letters(address), target), F.lit(False))
     return is_blank(address) | hit
 
 

@@ -40,6 +40,11 @@ def rstrip_ws(c) -> Column:
     return F.regexp_replace(col(c), r"(?U)\s+$", "")
 
 
+def lower_letters(c) -> Column:
+    """Lower-cases each letter by itself: not by its place in a word, as ``lower`` does with a sigma, nor to two."""
+    return F.lower(F.translate(col(c), "\u0130\u03a3", "i\u03c3"))
+
+
 def is_blank(c) -> Column:
     """True for NULL or text that is empty after stripping whitespace."""
     return col(c).isNull() | (strip_ws(c) == "")

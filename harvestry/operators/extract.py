@@ -61,6 +61,8 @@ def _arrow_type(dt):
         return pa.float64()
     if isinstance(dt, T.BooleanType):
         return pa.bool_()
+    if isinstance(dt, T.TimestampType):
+        return pa.timestamp("us", tz="UTC")
     if isinstance(dt, T.ArrayType):
         return pa.list_(_arrow_type(dt.elementType))
     if isinstance(dt, T.StructType):
@@ -114,9 +116,9 @@ def _locate_structured(url, doc):
     return [{"url": url, **found}]
 
 
-def structured_data(pages: DataFrame) -> DataFrame:
+def structured_data(pages: DataFrame, carry: tuple = ()) -> DataFrame:
     """First usable address, rating, tag list and brand of each page's JSON-LD blocks."""
-    return map_pages(pages, _locate_structured, STRUCTURED_SCHEMA)
+    return map_pages(pages, _locate_structured, STRUCTURED_SCHEMA, carry)
 
 
 # --------------------------------------------------------------- marketplace
@@ -138,9 +140,9 @@ def marketplace_link(href: Column) -> Column:
     return tx.cut_query(absolute)
 
 
-def product_cards(pages: DataFrame) -> DataFrame:
+def product_cards(pages: DataFrame, carry: tuple = ()) -> DataFrame:
     """Category pages to product cards (url, pos, is_ad, store_name, description, price, ...)."""
-    raw = map_pages(pages, _locate_cards, CARD_SCHEMA)
+    raw = map_pages(pages, _locate_cards, CARD_SCHEMA, carry)
     kept = raw.filter(
         F.col("href").isNotNull() & (F.col("href") != "")
         & F.col("title").isNotNull() & (F.col("title") != "")
@@ -154,7 +156,7 @@ def product_cards(pages: DataFrame) -> DataFrame:
         "price",
         tx.normalize_rating("rating_raw").alias("star_rating"),
         marketplace_link(F.col("href")).alias("product_url"),
-        F.col("photo").alias("photo_url"),
+        F.col("photo").alias("photo_url"), *carry,
     )
 
 

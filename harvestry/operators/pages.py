@@ -4,7 +4,7 @@ Choosing a capture per URL is an aggregate over light columns (no HTML): a parti
 aggregate per map task folds the many captures of a hot URL before the shuffle.
 The HTML of the chosen captures is then attached by a join on ``page_id``, which
 is unique and so spreads evenly; blocked and failed captures never enter that
-shuffle.
+shuffle. The light columns of all captures decide on a URL, whatever kinds are asked for.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.session import materialize
+from harvestry.sources.tables import DIMENSION_ROW_LIMIT
+
 # Challenge-page markers per site host, lower case.
 CHALLENGE_MARKERS = {
     "finder.example": ("suspicious traffic detected", "hold on while we check your browser"),
@@ -80,18 +83,23 @@ def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: boo
                urls: DataFrame | None = None) -> DataFrame:
     """One row per URL with the earliest usable capture's html (NULL when none is usable).
 
-    ``kinds`` keeps only captures made as one of these kinds. The scan applies it, so pages
-    of other kinds are neither judged nor shuffled. ``usable_only`` and ``urls`` (a frame
+    A URL's kind is that of its first capture. ``kinds``, ``usable_only`` and ``urls`` (a frame
     with a ``url`` column) narrow the chosen captures before their html is attached.
     """
-    if kinds is not None:
-        captures = captures.filter(F.col("kind").isin(*kinds))
     chosen = choose_captures(captures)
+    if kinds is not None:
+        chosen = chosen.filter(F.col("kind").isin(*kinds))
     if urls is not None:
         chosen = chosen.join(urls.select("url").distinct(), "url", "left_semi")
     if usable_only:
         chosen = chosen.filter("usable")
-    html = captures.filter(usable(captures)).select(F.col("page_id").alias("_pid"), "html")
+    # The ids of the chosen captures are kept, and where they are few, only their html is read and shuffled.
+    chosen = materialize(chosen)
+    ids = chosen.filter("usable").select(F.col("page_id").alias("_pid"))
+    if ids.count() <= DIMENSION_ROW_LIMIT:
+        html = captures.select(F.col("page_id").alias("_pid"), "html").join(F.broadcast(ids), "_pid", "left_semi")
+    else:
+        html = captures.filter(usable(captures)).select(F.col("page_id").alias("_pid"), "html")
     # Both sides are hash-partitioned on the capture id with an explicit count: the join
     # needs exactly this shuffle anyway, and the count keeps adaptive execution from
     # merging the partitions by bytes, so the HTML parsing that follows runs on every core.

@@ -1,6 +1,6 @@
 """Reference SQL by query name, for checking the Spark jobs against DuckDB."""
 
-from harvestry.plans import cleaning, listings, marketplace, pages, repair, reports, work
+from harvestry.plans import cleaning, listings, marketplace, pages, repair, reports, review, work
 
 ORACLE_SQL = {
     "normalize_prices": cleaning.NORMALIZED_PRICES_SQL,
@@ -52,5 +52,7 @@ ORACLE_SQL = {
     "extract_structured_data": pages.STRUCTURED_FIELDS_SQL,
     "seller_rollup": marketplace.SELLER_ROLLUP_SQL,
     "shops_to_directory": marketplace.SELLER_DIRECTORY_ROWS_SQL,
+    "apply_review_decisions": review.REVIEWED_ROWS_SQL,
+    "route_rejected": review.ROUTED_BUSINESSES_SQL,
     "build_seller_rows": marketplace.SELLER_DIRECTORY_ROWS_SQL,
 }

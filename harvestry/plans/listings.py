@@ -172,7 +172,7 @@ def allocate_unique(spark: SparkSession, folder: str) -> DataFrame:
 def sort_alphabetical(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each stored row by lower-cased state, then city, then row order."""
     d = Tables(spark, folder).prior_directory
-    order = [F.lower("state").asc_nulls_last(), F.lower("city").asc_nulls_last(), F.col("row_ord").asc()]
+    order = [tx.lower_letters("state").asc_nulls_last(), tx.lower_letters("city").asc_nulls_last(), F.col("row_ord").asc()]
     staged = d.select("row_ord", "category", "state", "city")
     out = sequence_within(staged, ["category"], order, "position")
     return out.select("row_ord", "category", "position")

@@ -43,6 +43,12 @@ PROGRESS = struct(
     ("category", S), ("stage", S), ("state", S), ("city", S), ("shop_name", S),
     ("committed_at", TS),
 )
+PRIOR_REJECTED = struct(
+    ("reject_id", L), ("rejected_from", S), ("state", S), ("city", S), ("name", S), ("categories", S),
+    ("phone", S), ("website", S), ("address", S), ("rating", S), ("profile_url", S), ("image_url", S),
+    ("reject_reason", S),
+)
+REVIEW_DECISIONS = struct(("category", S), ("profile_url", S), ("decision", S), ("decided_at", TS))
 
 TABLES = {
     "captures": CAPTURES,
@@ -56,6 +62,8 @@ TABLES = {
     "screen_rules": SCREEN_RULES,
     "run_metadata": RUN_METADATA,
     "progress": PROGRESS,
+    "prior_rejected": PRIOR_REJECTED,
+    "review_decisions": REVIEW_DECISIONS,
 }
 
 # Output tables.

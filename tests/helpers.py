@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("captures", "prior_directory", "prior_marketplace", "geo_cities", "city_exceptions", "categories",
-          "subcategories", "search_terms", "screen_rules", "run_metadata", "progress")
+          "subcategories", "search_terms", "screen_rules", "run_metadata", "progress", "prior_rejected", "review_decisions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
