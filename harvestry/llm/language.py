@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.frames import arrow_map, ship_package
+from harvestry.session import materialize
+from harvestry.sources.tables import checked_broadcast
 
 FEATURES, LONGEST, CLUSTERS = 1 << 14, 4, 4
 EXAMPLES, STRAY = 1_000, 0.01
@@ -152,7 +154,8 @@ def fit(examples: DataFrame, per_language: int = EXAMPLES, clusters: int = CLUST
     """
     examples = examples.where("lang is not null").select("doc_id", F.col("text").cast("string"), "lang")
     idf = inverse_frequencies(examples)
-    share = examples.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    # Broadcast, so that only the chosen texts are shuffled.
+    share = checked_broadcast(materialize(examples.groupBy("lang").agg((per_language / F.count("*")).alias("share"))), "languages")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     sample = examples.join(share, "lang").where(chance < F.col("share")).select("lang", "text")
 
