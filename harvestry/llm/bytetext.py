@@ -38,7 +38,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < size:
-        table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+        table = np.full(1 << size.bit_length(), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[name] = table

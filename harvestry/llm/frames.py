@@ -25,6 +25,16 @@ def arrow_map(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with numbered names for all columns but ``used``, and the columns that give them back.
+
+    An operator that works on the renamed frame may name its own columns as it likes.
+    """
+    names = {name: name if name in used else f"aside {at}" for at, name in enumerate(docs.columns)}
+    renamed = docs.select(*[F.col(f"`{name}`").alias(new) for name, new in names.items()])
+    return renamed, [F.col(f"`{new}`").alias(name) for name, new in names.items()]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z only, so that the number of characters never changes."""
     return F.translate(text, UPPER, LOWER)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.llm.frames import BLANKS, arrow_map, ascii_lower, shuffle_partitions
+from harvestry.llm.frames import BLANKS, ascii_lower, set_aside, ship_package, shuffle_partitions
 from harvestry.session import materialize, scratch_path
 
 MIN_CHARS = 10
@@ -55,19 +55,16 @@ class LineRuns:
             level += 1
 
 
-def _rebuild(batches):
-    for batch in batches:
-        kept, totals, dropped = [], [], []
-        for text, gone in zip(batch["text"].to_pylist(), batch["gone"].to_pylist()):
-            lines, gone = (text or "").split("\n"), set(gone or ())
-            kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
-            totals.append(len(lines))
-            dropped.append(len(gone))
-        rest = [batch[name] for name in batch.schema.names if name not in ("text", "gone")]
-        names = [name for name in batch.schema.names if name not in ("text", "gone")]
-        yield pa.RecordBatch.from_arrays(
-            [*rest, pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())],
-            names=[*names, "n_lines", "n_dropped", "text"])
+def _rebuilt(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """``n_lines, n_dropped, text`` of texts without the lines numbered in ``gone``."""
+    kept, totals, dropped = [], [], []
+    for text, numbers in zip(texts, gone):
+        lines, numbers = (text.as_py() or "").split("\n"), set(numbers.as_py() or ())
+        kept.append("\n".join(line for i, line in enumerate(lines) if i not in numbers))
+        totals.append(len(lines))
+        dropped.append(len(numbers))
+    return pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())],
+                                      names=["n_lines", "n_dropped", "text"])
 
 
 def drop_repeated_lines(docs: DataFrame, batches: int = 3, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -98,9 +95,10 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 3, min_chars: int = MIN_
         runs.add(batch.select("digest", F.col("doc_id").alias("owner")))
     gone = (lines.join(runs.owners(), "digest").where(F.col("owner") < F.col("doc_id"))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone")))
-    rest = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
-    joined = (docs.select(*[F.col(f"`{name}`") for name in rest], "text").withColumn("text_hash", F.xxhash64("text"))
-              .join(gone, ["doc_id", "text_hash"], "left").select(*[F.col(f"`{name}`") for name in rest], "text", "gone"))
-    types = dict(docs.dtypes)
-    schema = ", ".join([*[f"`{name}` {types[name]}" for name in rest], "n_lines long, n_dropped long, text string"])
-    return arrow_map(joined, _rebuild, schema)
+    docs, columns = set_aside(docs.drop("n_lines", "n_dropped"), "doc_id", "text")
+    joined = docs.withColumn("text_hash", F.xxhash64("text")).join(gone, ["doc_id", "text_hash"], "left")
+    # Only texts and line numbers go to Python. As it is not called deterministic, no text is rebuilt twice.
+    ship_package(spark)
+    rebuild = F.arrow_udf(_rebuilt, "n_lines long, n_dropped long, text string").asNondeterministic()
+    done = joined.withColumn("rebuilt", rebuild("text", "gone")).withColumn("text", F.col("rebuilt.text"))
+    return done.select(*columns, "rebuilt.n_lines", "rebuilt.n_dropped")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.llm.frames import BLANKS
+from harvestry.llm.frames import BLANKS, set_aside
 from harvestry.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -74,10 +74,11 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share:
     ``max_copies``). Documents without words get no copies; a null source is a source of its own. Equal rows
     may differ in their copies by one. The outcome depends on the rows alone, not on their partitions.
     """
-    added = {"size", "source_size", "target", "copies", "source_key", "pick"}
-    keep = [name for name in docs.columns if name not in added]
+    kept = docs.drop("source_size", "target", "copies")
+    names = [F.col(f"`{name}`") for name in kept.columns if name != "size"]
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    rows = docs.select(*keep, size.alias("size"), key.alias("source_key"))
+    rows, columns = set_aside(kept.select(*names, size.alias("size")), "doc_id", "source", "size")
+    rows = rows.withColumn("source_key", key)
     # Texts are read twice: here for their sizes, and at the end for the rows that are returned.
     sized = materialize(docs.select("doc_id", "source", size.alias("size"), key.alias("source_key")))
     counts = materialize(sized.groupBy("source_key", "source", "size").agg(F.count("*").alias("n")))
@@ -100,16 +101,18 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple = WEIGHTS, share:
         for _ in range(steps):
             tilts = _newton(scaled, tilts, max_copies)
         tilts = materialize(tilts)
-        solved = tilts.where(F.col("miss") > TOLERANCE).isEmpty()
+        # A bracket as narrow as numbers allow is solved too, however much its source still misses.
+        narrow = F.col("high") - F.col("low") <= 1e-14 * F.greatest(F.abs("high"), F.abs("low"))
+        solved = tilts.where((F.col("miss") > TOLERANCE) & ~narrow).isEmpty()
     goals = targets.join(tilts.select("source_key", "tilt"), "source_key", "left").select(
         "source_key", "source_size", "target", F.col("tilt"), mean.alias("mean"))
     rate = F.when(F.col("target") >= max_copies * F.col("source_size"), F.lit(float(max_copies))).otherwise(
         F.coalesce(max_copies / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean"))), F.lit(0.0)))
     rated = lambda df: df.join(goals, "source_key").withColumn("rate", rate)
-    return _round_to_copies(rated(sized), rated(rows), keep, max_copies)
+    return _round_to_copies(rated(sized), rated(rows), columns, max_copies)
 
 
-def _round_to_copies(sized: DataFrame, rated: DataFrame, keep: list[str], max_copies: int) -> DataFrame:
+def _round_to_copies(sized: DataFrame, rated: DataFrame, columns: list[Column], max_copies: int) -> DataFrame:
     """Whole copies from rates: copy ``k`` of a document is due at ``k - rate - chance``, and each source takes
     its copies in that order until its target is met. A histogram of due times finds the bin in which that
     happens; only the documents of this bin are ordered one by one."""
@@ -137,4 +140,4 @@ def _round_to_copies(sized: DataFrame, rated: DataFrame, keep: list[str], max_co
                 | ((bin_of(at) == F.col("edge_bin")) & (F.struct(at.alias("due"), F.col("doc_id")) <= F.col("last"))), 1)
          .otherwise(0) for at in due), F.lit(0))
     return rated.join(limits, "source_key", "left").select(
-        *keep, "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).cast("int").alias("copies"))
+        *columns, "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).cast("int").alias("copies"))

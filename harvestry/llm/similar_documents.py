@@ -29,11 +29,12 @@ COMMON, COMMON_SHARE = 3, 16
 FREQUENT = 1000
 LEADERS, TURNS, WORTH_A_TURN = 3, 4, 50
 MEMBERS = 256
+CHUNK = 1 << 19
 
 
 def _sets(texts, width):
     """The distinct shingle hashes of each text."""
-    for _, _, data, offsets in text_chunks(texts):
+    for _, _, data, offsets in text_chunks(texts, CHUNK):
         hashes, runs = shingle_hashes(Words(data, offsets), width)
         ends = np.cumsum(runs)
         for start, end in zip((ends - runs).tolist(), ends.tolist()):

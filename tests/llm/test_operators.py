@@ -312,3 +312,15 @@ def test_repeated_and_unnamed_rows(spark):
     assert repeated_passages.repeated_passages(docs).count() == 0
     assert packing.pack(packing.token_pieces(docs, tokenizer_path())).count() == 4
     assert mixing.mix_sources(docs, mixing.word_count(F.col("text"))).count() == 4
+
+
+# Names that the operators give to columns of their own.
+OWN_NAMES = ["gone", "text_hash", "mean", "last", "rate", "of", "own_mean", "bits", "found", "tilt", "limit of", "place", "row"]
+
+
+def test_columns_of_any_name_come_back(spark, docs):
+    named = docs.select("doc_id", "text", "lang", "source", *[F.lit(name).alias(name) for name in OWN_NAMES])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    for result in (line_dedup.drop_repeated_lines(named), quality.fluency(named, labels), mixing.mix_sources(named, F.length("text"))):
+        got = result.select("doc_id", *OWN_NAMES).collect()
+        assert len(got) == len(rows()) and {tuple(r)[1:] for r in got} == {tuple(OWN_NAMES)}
