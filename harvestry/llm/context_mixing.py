@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.bytetext import SpanHasher, Words, mix, text_chunks
-from harvestry.llm.frames import arrow_map
+from harvestry.llm.frames import arrow_map, shuffle_partitions, whole_groups
 from harvestry.session import materialize
 
 FREQUENT = (1 << 16) - 1  # tokens with a code of their own; the table of codes is broadcast
 GROUP_TOKENS = 1 << 20
 SLOT_BITS = 22
 BATCH = 1 << 15
+PENDING = 1 << 20  # sums of texts that a task holds before it hands them on
 BACKOFF = np.float32(0.6)  # weight of the shorter context's prediction, in occurrences
 SEEN_CLASSES = 5
 STEPS = 33
@@ -210,14 +211,15 @@ def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
                 end = code.symbols(np.zeros(1, np.uint64))[0]
                 before = [np.where(inside >= back, np.roll(symbol, back), end) for back in (1, 2, 3)]
                 often = [counts[before[0]], np.minimum(counts[before[0]], counts[before[1]])]
-                salt = mix(offsets[owner] + owner + 1) % (often[1] // GROUP_TOKENS + 1).astype(np.uint64)
+                ids = batch["doc_id"].slice(first, last - first).fill_null(0).to_numpy(zero_copy_only=False)
+                salt = mix(ids)[owner] % (often[1] // GROUP_TOKENS + 1).astype(np.uint64)
                 pair = mix((before[0] << 16 | before[1]).astype(np.uint64)) + salt
                 word = np.where(before[0] == len(code.tokens), np.roll(tokens, 1), before[0].astype(np.uint64))
                 part = (mix(np.where(often[0] > GROUP_TOKENS // 4, pair, word)) % np.uint64(groups)).astype(np.int64)
                 # Repeats within a text are counted, not listed; a count beyond a byte takes several events.
                 same = mix((before[0] << 48 | before[1] << 32 | before[2] << 16 | symbol).astype(np.uint64)) ^ mix((part * (last - first) + owner).astype(np.uint64))
                 _, at, times = np.unique(same, return_index=True, return_counts=True)
-                order = np.lexsort((at, owner[at], part[at]))
+                order = np.argsort((part[at] * (last - first) + owner[at]) * len(tokens) + at)
                 at, times = at[order], times[order]
                 copies = (times + 254) // 255
                 at, times = np.repeat(at, copies), np.repeat(times, copies) - 255 * (np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies))
@@ -252,10 +254,13 @@ def _bits(events: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def mixed_scores(events: DataFrame, shared) -> DataFrame:
-    """``doc_id, score``: log10 probabilities of the codes, summed by text within each group."""
+    """``doc_id, score``: log10 probabilities of the codes, in parts.
 
-    def run(group: pa.Table) -> pa.Table:
-        code = shared.value
+    A task sums the scores of its groups by text before it hands them on, ``PENDING`` sums at a time, so a text has
+    about one row per task, however many groups its tokens are spread over.
+    """
+
+    def score(group: pa.Table, code: Code) -> tuple[pa.Array, np.ndarray]:
         listed = np.frombuffer(b"".join(group["events"].to_pylist()), EVENT)
         flat = {name: group[name].combine_chunks().flatten() for name in ("doc_ids", "held_out", "sizes")}
         text = np.repeat(np.arange(len(flat["sizes"])), flat["sizes"].to_numpy())
@@ -285,10 +290,25 @@ def mixed_scores(events: DataFrame, shared) -> DataFrame:
                 totals.append(total)
             one = mixer.step(np.stack(chances), np.stack(totals), bit, weight)
             logs[at : at + BATCH] = np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), min(BATCH, len(events) - at))
-        scores = np.bincount(text, logs[event] * listed["times"], len(flat["sizes"]))
-        return pa.table({"doc_id": flat["doc_ids"], "score": scores})
+        return flat["doc_ids"], np.bincount(text, logs[event] * listed["times"], len(flat["sizes"]))
 
-    return events.groupBy("part").applyInArrow(run, "doc_id long, score double")
+    def by_text(parts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(parts).group_by("doc_id").aggregate([("score", "sum")]).select(["doc_id", "score_sum"]).rename_columns(["doc_id", "score"])
+
+    def run(batches):
+        held = []
+        for group in whole_groups(batches, "part"):
+            ids, scores = score(group, shared.value)
+            held.append(pa.table({"doc_id": ids, "score": scores}))
+            if sum(map(len, held)) >= 2 * PENDING:
+                held = [by_text(held)]
+                if len(held[0]) >= PENDING:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from by_text(held).to_batches()
+
+    dealt = events.repartition(shuffle_partitions(events.sparkSession), "part").sortWithinPartitions("part")
+    return arrow_map(dealt, run, "doc_id long, score double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
