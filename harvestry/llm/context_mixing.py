@@ -1,7 +1,8 @@
 """Scores of texts by logistic context mixing over words.
 
 A text is a sequence of tokens: its words with A-Z lowered, then an end. Frequent tokens have a prefix code of
-their own, all others share one and are told apart by their counts; words never seen in training are one class.
+their own. All others share codes by their hashes and are told apart by their counts, so that rare words too are
+predicted from context and serve as context.
 Each bit of a code is predicted from how often it was 0 or 1 after the same last one, two and three tokens (hashed)
 and in general. Weights, gated by how much the contexts have seen, combine these predictions in the logistic
 domain, and a table of corrections refines the result. Weights and corrections are learned online.
@@ -24,10 +25,13 @@ from harvestry.llm.bytetext import SpanHasher, Words, mix, text_chunks
 from harvestry.llm.frames import arrow_map, shuffle_partitions, whole_groups
 from harvestry.session import materialize
 
-FREQUENT = (1 << 16) - 1  # tokens with a code of their own; the table of codes is broadcast
+FREQUENT = 1 << 15  # tokens with a code of their own; the table of codes is broadcast
+COUNTED = 1 << 18  # at most so many tokens have their counts broadcast; those of all others are joined
+CLASS_BITS = 15  # the other tokens share at most so many codes, as a power of two
 GROUP_TOKENS = 1 << 20
 SLOT_BITS = 22
-BATCH = 1 << 15
+LOG10 = np.float32(1 / np.log(10))
+BATCH = 1 << 13
 PENDING = 1 << 20  # sums of texts that a task holds before it hands them on
 BACKOFF = np.float32(0.6)  # weight of the shorter context's prediction, in occurrences
 SEEN_CLASSES = 5
@@ -35,11 +39,19 @@ STEPS = 33
 EVENT = np.dtype([("before", "<u2", 3), ("symbol", "<u2"), ("times", "u1")])  # the last three symbols, nearest first
 
 
+def _places(listed: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Where each token stands in a sorted list, or the list's length."""
+    if not len(listed):
+        return np.zeros(len(tokens), np.int64)
+    place = np.minimum(np.searchsorted(listed, tokens), len(listed) - 1)
+    return np.where(listed[place] == tokens, place, len(listed))
+
+
 @dataclass
 class Code:
-    """Frequent tokens (sorted hashes with counts) and the code tree over them and one symbol for the rest.
+    """Frequent tokens (sorted hashes with counts) and the code tree over them and the classes of all others.
 
-    The bits of symbol ``s`` are entries ``first[s]`` to ``first[s + 1]`` of ``node`` and ``bit``; ``prior`` is
+    A token without a symbol of its own has that of its class, which the low bits of its hash tell. The bits of symbol ``s`` are entries ``first[s]`` to ``first[s + 1]`` of ``node`` and ``bit``; ``prior`` is
     each node's general probability of a 1.
     """
 
@@ -51,9 +63,9 @@ class Code:
     prior: np.ndarray
 
     @classmethod
-    def build(cls, tokens: np.ndarray, counts: np.ndarray, others: int) -> Code:
-        """Huffman's code; ``others`` is how often any other token came."""
-        leaves = len(tokens) + 1
+    def build(cls, tokens: np.ndarray, counts: np.ndarray, others: np.ndarray) -> Code:
+        """Huffman's code; ``others`` is how often the tokens of each class came, for a power of two of classes."""
+        leaves = len(tokens) + len(others)
         weight = np.ones(2 * leaves - 1)
         weight[:leaves] += np.append(counts, others)
         parent, side = np.full(len(weight), -1), np.zeros(len(weight), np.uint8)
@@ -73,13 +85,12 @@ class Code:
         symbol, node, bit = (np.concatenate(x) if steps else np.zeros(0, int) for x in (zip(*steps) if steps else ((),) * 3))
         order = np.lexsort((-node, symbol))  # from the root down: parents are numbered after their children
         return cls(tokens, counts, np.searchsorted(symbol[order], np.arange(leaves + 1)), node[order].astype(np.int32),
-                   bit[order].astype(np.uint8), (ones / weight).astype(np.float32))
+                   bit[order].astype(np.uint8), np.clip(ones / weight, 1e-6, 1 - 1e-6).astype(np.float32))
 
     def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.tokens):
-            return np.zeros(len(tokens), np.int64)
-        place = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-        return np.where(self.tokens[place] == tokens, place, len(self.tokens))
+        own, place = len(self.tokens), _places(self.tokens, tokens)
+        classes = len(self.first) - 1 - own
+        return np.where(place < own, place, own + (tokens & np.uint64(classes - 1)).astype(np.int64))
 
 
 _CLASS = np.minimum(np.ceil(np.log2(np.arange(1, 18))), SEEN_CLASSES - 1).astype(np.int64)
@@ -117,7 +128,7 @@ class Mixer:
         plain = _squash(mixed)
         place = (mixed + 10) * np.float32((STEPS - 1) / 20)
         cell = np.minimum(place.astype(np.int64), STEPS - 2)
-        part, row = place - cell, classes[2]
+        part, row = place - cell.astype(np.float32), classes[2]
         refined = self.correction[row, cell] * (1 - part) + self.correction[row, cell + 1] * part
 
         taught = np.flatnonzero(weight)
@@ -157,52 +168,73 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return arrow_map(docs.select("text", "held_out"), run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def unigram_sums(docs: DataFrame, counts: DataFrame, shared, known: int, distinct: int) -> DataFrame:
+def most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens above a count that at most ``COUNTED`` of them reach, sorted, with their counts.
+
+    Tokens seen once stand for new ones and are never among them. The count is found from a histogram, so that no task
+    has to sort the vocabulary.
+    """
+    step, room, least = F.floor(F.log2("n") * 8), COUNTED, None
+    for row in counts.where("n > 1").groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    found = counts.where("n > 1").where(step >= least if least is not None else F.lit(False)).toArrow()
+    tokens = found["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], found["n"].to_numpy()[order]
+
+
+def unigram_sums(docs: DataFrame, counts: DataFrame, shared, counted, crowds: np.ndarray, known: int, distinct: int) -> DataFrame:
     """``doc_id, rows, n_tokens, n_known, base_score, score``: what follows from single tokens' counts, in parts.
 
-    ``score`` tells tokens without a code of their own apart. Only those are shuffled to meet their counts.
+    ``score`` tells tokens of one class apart; ``crowds`` has the training tokens of each class, counted with one more
+    for every distinct one and for a new one. Only tokens that are not among the ``counted`` are shuffled to meet their counts.
     """
 
     def run(batches):
-        code = shared.value
-        base = np.append(np.log10((code.counts + 1) / (known + distinct + 1)), 0)
+        code, (listed, times) = shared.value, counted.value
+        own = len(code.tokens)
+        among = np.append(np.zeros(own), -np.log10(crowds))
+        logs = np.append(np.log10(times + 1), 0)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
                 tokens, begin = _tokens(Words(data, offsets))
                 owner, symbol = np.repeat(np.arange(last - first), np.diff(begin)), code.symbols(tokens)
-                rest = symbol == len(code.tokens)
+                place = _places(listed, tokens)
+                rest = np.flatnonzero(place == len(times))
                 # Sums of whole texts travel under an arbitrary token, so that they spread evenly.
                 keys = [mix(np.arange(last - first) + offsets[:-1] + 1), tokens[rest]]
                 owners = np.concatenate([np.arange(last - first), owner[rest]])
-                nothing = np.zeros(int(rest.sum()))
-                columns = [np.diff(begin), np.bincount(owner, ~rest, last - first), np.bincount(owner, base[symbol], last - first)]
+                alone = logs[place]
+                sums = [np.bincount(owner, x, last - first) for x in (place < len(times), alone, np.where(symbol < own, 0, alone + among[symbol]))]
+                sums = [np.diff(begin), sums[0], sums[1] - np.diff(begin) * np.log10(known + distinct + 1), sums[2]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), batch["doc_id"].slice(first, last - first).take(pa.array(owners)),
-                     pa.array(np.repeat([1, 0], [last - first, len(nothing)])),
-                     *[pa.array(np.concatenate([x, nothing]).astype(t)) for x, t in zip(columns, (np.int64, np.int64, float))]],
-                    names=["token", "doc_id", "rows", "n_tokens", "n_known", "base_score"])
-
-    code = shared.value
-    coded = int(code.counts.sum())
-    parts = arrow_map(docs.select("doc_id", "text"), run, "token long, doc_id long, rows long, n_tokens long, n_known long, base_score double")
-    single, n = F.col("rows") == 0, F.col("n")
-    log_share = lambda total: F.when(single, F.log10((n + 1) / F.lit(float(total)))).otherwise(0.0)
+                     pa.array(np.repeat([1, 0], [last - first, len(rest)])),
+                     *[pa.array(np.append(x, np.zeros(len(rest))).astype(t)) for x, t in zip(sums, (np.int64, np.int64, float, float))]],
+                    names=["token", "doc_id", "rows", "n_tokens", "n_known", "base_score", "score"])
+
+    parts = arrow_map(docs.select("doc_id", "text"), run, "token long, doc_id long, rows long, n_tokens long, n_known long, base_score double, score double")
+    seen = F.when(F.col("rows") == 0, F.coalesce("n", F.lit(0))).otherwise(0)
     return parts.join(counts, "token", "left").select(
-        "doc_id", "rows", "n_tokens", (F.col("n_known") + F.when(single & (n > 0), 1).otherwise(0)).alias("n_known"),
-        (F.col("base_score") + log_share(known + distinct + 1)).alias("base_score"),
-        log_share(known - coded + distinct - len(code.tokens) + 1).alias("score"))
+        "doc_id", "rows", "n_tokens", (F.col("n_known") + F.when(seen > 0, 1).otherwise(0)).alias("n_known"),
+        *[(F.col(name) + F.log10(seen + 1)).alias(name) for name in ("base_score", "score")])
 
 
 def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
     """``part, doc_ids, held_out, sizes, events``: tokens with their contexts, grouped by what precedes them.
 
     A row holds ``sizes[i]`` events of the text ``doc_ids[i]``, for each ``i``.
-    A frequent preceding word is split by the word before it, and a frequent pair by document as well.
+    A frequent preceding word is split by the word before it, a frequent pair by the third word back, and what may
+    still be frequent by document.
     """
 
     def run(batches):
         code = shared.value
-        counts = np.append(code.counts, 0)
+        # Other tokens are no more frequent than the rarest that has a code of its own.
+        counts = np.append(code.counts, np.full(len(code.first) - 1 - len(code.tokens), code.counts.min(initial=GROUP_TOKENS)))
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch["text"]):
                 tokens, begin = _tokens(Words(data, offsets))
@@ -210,11 +242,11 @@ def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
                 inside = np.arange(len(tokens)) - begin[owner]
                 end = code.symbols(np.zeros(1, np.uint64))[0]
                 before = [np.where(inside >= back, np.roll(symbol, back), end) for back in (1, 2, 3)]
-                often = [counts[before[0]], np.minimum(counts[before[0]], counts[before[1]])]
+                often = np.minimum.accumulate([counts[x] for x in before])
                 ids = batch["doc_id"].slice(first, last - first).fill_null(0).to_numpy(zero_copy_only=False)
-                salt = mix(ids)[owner] % (often[1] // GROUP_TOKENS + 1).astype(np.uint64)
-                pair = mix((before[0] << 16 | before[1]).astype(np.uint64)) + salt
-                word = np.where(before[0] == len(code.tokens), np.roll(tokens, 1), before[0].astype(np.uint64))
+                pieces = [(x // GROUP_TOKENS + 1).astype(np.uint64) for x in often[1:]]
+                pair = mix((before[0] << 16 | before[1]).astype(np.uint64)) + mix(before[2]) % pieces[0] + (mix(ids)[owner] % pieces[1] << np.uint64(32))
+                word = np.where(before[0] >= len(code.tokens), np.roll(tokens, 1), before[0].astype(np.uint64))
                 part = (mix(np.where(often[0] > GROUP_TOKENS // 4, pair, word)) % np.uint64(groups)).astype(np.int64)
                 # Repeats within a text are counted, not listed; a count beyond a byte takes several events.
                 same = mix((before[0] << 48 | before[1] << 32 | before[2] << 16 | symbol).astype(np.uint64)) ^ mix((part * (last - first) + owner).astype(np.uint64))
@@ -239,18 +271,74 @@ def context_events(docs: DataFrame, shared, groups: int) -> DataFrame:
     return arrow_map(docs, run, "part long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, events binary")
 
 
-def _bits(events: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bits of a batch of events: whose they are, their tree nodes, the bits and their three table slots."""
-    symbol = events["symbol"].astype(np.int64)
+def _bits(symbol: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bits of a batch of symbols: whose they are, their tree nodes and the bits."""
     sizes = code.first[symbol + 1] - code.first[symbol]
-    owner = np.repeat(np.arange(len(events)), sizes)
+    owner = np.repeat(np.arange(len(symbol)), sizes)
     at = np.arange(len(owner)) + np.repeat(code.first[symbol] - np.cumsum(sizes) + sizes, sizes)
-    node = code.node[at]
-    salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return owner, code.node[at], code.bit[at]
+
+
+def _slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Table entries of how often a 0 came at ``node`` after ``context``; those of a 1 follow them."""
+    hashed = (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ context) * np.uint64(0xD6E8FEB86659FD93)
+    return (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) << 1
+
+
+_tables: dict[int, np.ndarray] = {}
+
+
+def _table(order: int) -> np.ndarray:
+    """An empty table of counts; each task process keeps its tables, since fresh memory is slow to touch."""
+    if order not in _tables:
+        _tables[order] = np.zeros(2 << SLOT_BITS, np.float32)
+    _tables[order].fill(0)
+    return _tables[order]
+
+
+def event_scores(events: np.ndarray, taught: np.ndarray, code: Code) -> np.ndarray:
+    """Log10 probabilities of distinct events, of which ``taught`` occurrences each are known to the predictors."""
+    own = np.minimum(taught, 1)
     before = events["before"].astype(np.uint64).T + np.uint64(1)
     contexts = [mix(before[0]), mix(before[0] << np.uint64(20) | before[1]), mix(before[0] << np.uint64(40) | before[1] << np.uint64(20) | before[2])]
-    slots = [((salt ^ contexts[k][owner]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for k in range(3)]
-    return owner, node, code.bit[at], slots
+    symbol, seen, helped = events["symbol"].astype(np.int64), [], []
+    for context in contexts:
+        # Contexts that nothing else shares say nothing, so they are neither counted nor asked.
+        place = np.unique(context, return_inverse=True)[1]
+        helped.append(np.bincount(place, taught)[place] > own)
+        useful = np.flatnonzero((taught > 0) & (np.bincount(place, np.maximum(taught, 1))[place] > 1))
+        table = _table(len(seen))
+        for at in range(0, len(useful), BATCH):
+            which = useful[at : at + BATCH]
+            owner, node, bit = _bits(symbol[which], code)
+            np.add.at(table, _slots(context[which][owner], node) + bit, taught[which][owner])
+        seen.append(table)
+
+    mixer, logs = Mixer(), np.zeros(len(events))
+    for at in range(0, len(events), BATCH):
+        owner, node, bit = _bits(symbol[at : at + BATCH], code)
+        one = code.prior[node]
+        live, chances, totals = np.flatnonzero(helped[0][at : at + BATCH][owner]), None, []
+        for k in range(3):
+            asked = live if k == 0 else live[helped[k][at + owner[live]]]
+            slot, known = _slots(contexts[k][at + owner[asked]], node[asked]), own[at + owner[asked]]
+            # One occurrence of a training token is left out of what its predictors know, as if it came new.
+            ones = np.maximum(seen[k][slot + 1] - known * bit[asked], 0)
+            total = ones + np.maximum(seen[k][slot] - known * (1 - bit[asked]), 0)
+            if k == 0:
+                # Where even the last token tells nothing, the general probability stands as it is.
+                met = np.flatnonzero(total)
+                live, ones, total = live[met], ones[met], total[met]
+                chances, totals = [one[live], (ones + BACKOFF * one[live]) / (total + BACKOFF)], [total]
+            else:
+                place = np.searchsorted(live, asked)
+                chances.append(chances[-1].copy())
+                chances[-1][place] = (ones + BACKOFF * chances[-2][place]) / (total + BACKOFF)
+                totals.append(np.zeros(len(live), np.float32))
+                totals[-1][place] = total
+        one[live] = mixer.step(np.stack(chances), np.stack(totals), bit[live], taught[at + owner[live]])
+        logs[at : at + BATCH] = np.bincount(owner, np.log(np.where(bit == 1, one, 1 - one)) * LOG10, min(BATCH, len(events) - at))
+    return logs
 
 
 def mixed_scores(events: DataFrame, shared) -> DataFrame:
@@ -270,26 +358,7 @@ def mixed_scores(events: DataFrame, shared) -> DataFrame:
         _, at, event = np.unique(mix(key) ^ out, return_index=True, return_inverse=True)
         events = listed[at]
         taught = np.bincount(event, np.where(out, 0, listed["times"]), len(at)).astype(np.float32)
-        seen = np.zeros((3, 2 << SLOT_BITS), np.float32)
-        for at in range(0, len(events), BATCH):
-            owner, _, bit, slots = _bits(events[at : at + BATCH], code)
-            weight = taught[at : at + BATCH][owner]
-            for k in range(3):
-                np.add.at(seen[k], slots[k] * 2 + bit, weight)
-        mixer, logs = Mixer(), np.zeros(len(events))
-        for at in range(0, len(events), BATCH):
-            owner, node, bit, slots = _bits(events[at : at + BATCH], code)
-            weight = taught[at : at + BATCH][owner]
-            # One occurrence of a training token is left out of what its predictors know, as if it came new.
-            own = np.minimum(weight, 1)
-            chances, totals = [code.prior[node]], []
-            for k in range(3):
-                ones = np.maximum(seen[k][slots[k] * 2 + 1] - own * bit, 0)
-                total = ones + np.maximum(seen[k][slots[k] * 2] - own * (1 - bit), 0)
-                chances.append((ones + BACKOFF * chances[-1]) / (total + BACKOFF))
-                totals.append(total)
-            one = mixer.step(np.stack(chances), np.stack(totals), bit, weight)
-            logs[at : at + BATCH] = np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), min(BATCH, len(events) - at))
+        logs = event_scores(events, taught, code)
         return flat["doc_ids"], np.bincount(text, logs[event] * listed["times"], len(flat["sizes"]))
 
     def by_text(parts: list[pa.Table]) -> pa.Table:
@@ -323,17 +392,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     spark, counts = docs.sparkSession, materialize(token_counts(docs))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
-    known, distinct = int(totals["n"]), int(totals["distinct"])
-    # Tokens seen once stand for new ones, so they have no code of their own.
-    top = counts.where("n > 1").orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
-    tokens, times = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(tokens)
-    shared = spark.sparkContext.broadcast(Code.build(tokens[order], times[order], known - int(times.sum())))
+    classes = F.col("token").bitwiseAND(F.lit((1 << CLASS_BITS) - 1))
+    sizes = counts.where("n > 0").groupBy(classes.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toArrow()
+    others = np.zeros((2, 1 << CLASS_BITS), np.int64)
+    others[:, sizes["class"].to_numpy()] = sizes["n"].to_numpy(), sizes["distinct"].to_numpy()
+    known, distinct = map(int, others.sum(1))
+    listed = most_frequent(counts)
+    top = np.sort(np.lexsort((listed[0], -listed[1]))[:FREQUENT])
+    tokens, times = listed[0][top], listed[1][top]
+    np.subtract.at(others, (slice(None), (tokens & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)), np.stack([times, np.ones_like(times)]))
+    # A small vocabulary has fewer classes, about one for each token.
+    others = others.reshape(2, -1, 1 << min(CLASS_BITS, (distinct - len(tokens)).bit_length())).sum(1)
+    shared = spark.sparkContext.broadcast(Code.build(tokens, times, others[0]))
 
     scores = mixed_scores(context_events(docs, shared, known // GROUP_TOKENS + 1), shared)
     zero = [F.lit(0).cast("long").alias(name) for name in ("rows", "n_tokens", "n_known")]
-    sums = (unigram_sums(docs, counts, shared, known, distinct)
+    sums = (unigram_sums(docs, counts, shared, spark.sparkContext.broadcast(listed), others.sum(0) + 1, known, distinct)
             .unionByName(scores.select("doc_id", *zero, F.lit(0.0).alias("base_score"), "score"))
             .groupBy(F.col("doc_id").alias("id")).agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base_score", "score")]))
     share = lambda name: F.col(name) / F.col("rows")

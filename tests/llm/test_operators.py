@@ -170,7 +170,7 @@ def test_text_scores_profit_from_word_order(spark):
 
 
 def test_codes_are_complete_and_short_for_frequent_tokens():
-    code = context_mixing.Code.build(np.arange(1, 6, dtype=np.uint64), np.array([50, 3, 20, 9, 2]), 7)
+    code = context_mixing.Code.build(np.arange(1, 6, dtype=np.uint64), np.array([50, 3, 20, 9, 2]), np.array([7]))
     words = ["".join(map(str, code.bit[a:b])) for a, b in zip(code.first, code.first[1:])]
     assert sum(2.0 ** -len(w) for w in words) == 1 and len(words[0]) == min(map(len, words))
     assert not any(a != b and b.startswith(a) for a in words for b in words)
