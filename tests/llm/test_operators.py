@@ -176,6 +176,18 @@ def test_codes_are_complete_and_short_for_frequent_tokens():
     assert not any(a != b and b.startswith(a) for a in words for b in words)
 
 
+def test_rare_words_are_predicted_from_context():
+    # Made-up hashes: tokens 8 to 15 have no code of their own, and each follows one frequent token only.
+    code = context_mixing.Code.build(np.arange(1, 8, dtype=np.uint64), np.full(7, 100), np.full(8, 12))
+    assert code.symbols(np.array([3, 9, 17], np.uint64)).tolist() == [2, 8, 8]
+    events = np.zeros(14, context_mixing.EVENT)
+    events["before"][:, 0] = np.arange(14) % 7
+    events["symbol"] = np.where(np.arange(14) < 7, np.arange(14) % 7 + 7, 14 - 1 - np.arange(14) % 7)
+    taught = np.where(np.arange(14) < 7, 50, 0).astype(np.float32)
+    logs = context_mixing.event_scores(events, taught, code)
+    assert logs[:7].min() > -0.3 and logs[7:10].max() < -1
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     made = fingerprints.fingerprints(docs.select("doc_id", "text", F.concat("text", F.lit(" and a little more")).alias("longer")),
                                      fingerprints.rarity_ranks(docs), {"text": "print"}, {"near": ("text", "longer")}).collect()
