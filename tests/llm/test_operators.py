@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvestry.llm import context_mixing, fingerprints, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
+from harvestry.llm import context_mixing, fingerprints, frames, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
 from harvestry.llm.tokens import tokenizer_path
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -301,6 +301,36 @@ def test_fluency_finds_noise(spark):
     assert all(r["fluent"] for r in quality.fluency(docs, labels.limit(0)).collect())
 
 
+def test_every_trusted_text_counts_for_fluency(spark):
+    rng = np.random.default_rng(8)
+    texts = {i: " ".join(rng.choice(WORDS, int(rng.integers(5, 60)))) for i in range(60)}
+    trusted = range(40)
+    docs = spark.createDataFrame([(i, text, "en") for i, text in texts.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i in trusted), 0) for i in texts], "doc_id long, quality int, toxic int")
+    half = {r["doc_id"]: r["half"] for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).alias("half")).collect()}
+
+    runs = {i: quality.grams(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)])) for i, text in texts.items()}
+    model = lambda ids: quality.bits_table(*np.unique(np.concatenate([runs[i] for i in ids]), return_counts=True))
+    total = lambda table, i: table[runs[i]].astype(float).sum()
+    halves = [model([i for i in trusted if half[i] == x]) for x in (0, 1)]
+    unseen = {i: total(halves[1 - half[i]], i) for i in trusted}
+    mean = sum(unseen.values()) / sum(len(texts[i]) for i in trusted)
+    rate = lambda bits, i: (bits + quality.EVIDENCE * mean) / (len(texts[i]) + quality.EVIDENCE)
+
+    everything = model(trusted)
+    for r in quality.fluency(docs, labels).collect():
+        assert r["bits_per_symbol"] == pytest.approx(rate(total(everything, r["doc_id"]), r["doc_id"]))
+        assert r["limit"] == pytest.approx(max(rate(bits, i) for i, bits in unseen.items()))
+
+
+def test_a_process_keeps_the_state_of_one_kind_of_task():
+    first = frames.keep("first", lambda: [1])
+    assert frames.keep("first", lambda: [2]) is first
+    assert frames.keep("second", lambda: [3]) == [3] and frames.keep("first", lambda: [4]) == [4]
+    frames.let_go()
+    assert frames.keep("first", lambda: [5]) == [5]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_dedup.drop_repeated_lines(empty).isEmpty()
