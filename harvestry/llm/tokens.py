@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.bytetext import SpanHasher, text_chunks
-from harvestry.llm.frames import arrow_map
+from harvestry.llm.frames import arrow_map, keep
 
 TOKENIZER = "byte_bpe_50k.json"
 KNOWN_UNITS = 1_000_000
+AT_ONCE = 1 << 13  # units that the tokenizer gets in one call, as its results are large
 END_ID = 1
 
 
@@ -71,10 +72,14 @@ class UnitEncoder:
         if not known.all():
             raw, new = data.tobytes(), first[~known]
             units = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sizes, ids = [], [self.ids]
+            for at in range(0, len(units), AT_ONCE):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(units[at : at + AT_ONCE], add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(sizes[-1].sum())))
+            sizes = np.concatenate(sizes)
             place = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate(ids)
             merged = np.concatenate([self.hashes, hashes[~known]])
             order = np.argsort(merged, kind="stable")
             self.hashes = merged[order]
@@ -87,14 +92,9 @@ class UnitEncoder:
         return ids, upto[np.searchsorted(starts, offsets)]
 
 
-_encoders: dict[str, UnitEncoder] = {}
-
-
 def encoder(name: str) -> UnitEncoder:
     """The task's encoder, from the copy of the tokenizer file that Spark sent to this executor."""
-    if name not in _encoders:
-        _encoders[name] = UnitEncoder(SparkFiles.get(name))
-    return _encoders[name]
+    return keep(f"encoder {name}", lambda: UnitEncoder(SparkFiles.get(name)))
 
 
 def encoded(df: DataFrame, tokenizer: str, rows, schema: str) -> DataFrame:
