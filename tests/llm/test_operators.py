@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,14 @@ def test_rare_words_are_predicted_from_context():
     assert logs[:7].min() > -0.3 and logs[7:10].max() < -1
 
 
+def test_events_are_read_where_they_lie():
+    events = np.zeros(9, context_mixing.EVENT)
+    events["symbol"] = np.arange(9)
+    blobs = pa.array([events[:2].tobytes(), events[2:5].tobytes(), b"", events[5:].tobytes()])
+    for column, expected in (([blobs], range(9)), ([blobs.slice(1, 2)], range(2, 5)), ([blobs.slice(3), blobs.slice(0, 1)], [5, 6, 7, 8, 0, 1])):
+        assert context_mixing._listed(pa.chunked_array(column))["symbol"].tolist() == list(expected)
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     made = fingerprints.fingerprints(docs.select("doc_id", "text", F.concat("text", F.lit(" and a little more")).alias("longer")),
                                      fingerprints.rarity_ranks(docs), {"text": "print"}, {"near": ("text", "longer")}).collect()
