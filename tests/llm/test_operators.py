@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -332,6 +333,17 @@ def test_every_trusted_text_counts_for_fluency(spark):
         assert r["limit"] == pytest.approx(max(rate(bits, i) for i, bits in unseen.items()))
 
 
+def test_the_fluency_model_is_built_in_little_memory():
+    runs = np.random.default_rng(4).integers(0, quality.SYMBOLS**quality.ORDER, 100_000, dtype=np.int32)
+    tracemalloc.start()
+    table = quality.bits_table(runs, np.ones(len(runs), np.int64))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.5 * table.nbytes
+    chances = np.exp2(-table.reshape(-1, quality.SYMBOLS)[::1000].astype(float)).sum(axis=1)
+    assert np.allclose(chances, 1, atol=0.01)
+
+
 def test_a_process_keeps_the_state_of_one_kind_of_task():
     first = frames.keep("first", lambda: [1])
     assert frames.keep("first", lambda: [2]) is first
