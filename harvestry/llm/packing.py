@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from harvestry.llm.frames import ship_package
 from harvestry.llm.tokens import END_ID, encoded
-from harvestry.session import materialize
+from harvestry.session import arrow_rows, materialize
 
 WINDOW, BINS, GROUP_PIECES = 2048, 128, 8192
+TEXTS_AT_ONCE = 512  # documents that Python gets in one batch
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -118,10 +119,16 @@ def pack(pieces: DataFrame, window: int = WINDOW, bins: int = BINS, group_pieces
     """Adds ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id, start, length`` and any other columns).
 
     Pieces go in groups of about ``group_pieces`` by the hash of their document and start, so memory is bounded
-    and no group depends on another. The histogram sent to the driver has at most ``bins`` rows.
+    and no group depends on another. The histogram sent to the driver has at most ``bins`` rows. Binary columns,
+    the ids for instance, are not handed to Python: they join their pieces once these have a place.
     """
     ship_package(pieces.sparkSession)
-    pieces = materialize(pieces)
+    columns = pieces.columns
+    content = [name for name, kind in pieces.dtypes if kind == "binary"]
+    if content:
+        pieces = pieces.withColumn("piece number", F.monotonically_increasing_id())
+    with arrow_rows(pieces.sparkSession, TEXTS_AT_ONCE):
+        pieces = materialize(pieces)
     width = window // bins
     histogram = np.zeros(bins)
     for row in pieces.groupBy(F.ceil(F.col("length") / width).alias("bin")).count().collect():
@@ -129,13 +136,16 @@ def pack(pieces: DataFrame, window: int = WINDOW, bins: int = BINS, group_pieces
     total = histogram.sum()
     mix = combination_counts(histogram) / max(1.0, total)
     groups = max(1, round(total / group_pieces))
-    types = dict(pieces.dtypes)
+    light = pieces.drop(*content)
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "start"], kind="stable")
         number, offset = pack_group(group["length"].to_numpy(), mix, window, bins)
         return group.assign(sequence_id=group.pop("part").to_numpy().astype(np.int64) * (1 << 32) + number, offset=offset)
 
-    schema = ", ".join([*[f"`{name}` {types[name]}" for name in pieces.columns], "sequence_id long, offset long"])
-    return (pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-            .groupBy("part").applyInPandas(place, schema))
+    schema = ", ".join([*[f"`{name}` {kind}" for name, kind in light.dtypes], "sequence_id long, offset long"])
+    placed = (light.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+              .groupBy("part").applyInPandas(place, schema))
+    if content:
+        placed = placed.join(pieces.select("`piece number`", *[f"`{name}`" for name in content]), "piece number")
+    return placed.select(*[f"`{name}`" for name in columns], "sequence_id", "offset")

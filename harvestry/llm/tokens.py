@@ -17,6 +17,7 @@ from harvestry.llm.frames import arrow_map, keep
 TOKENIZER = "byte_bpe_50k.json"
 KNOWN_UNITS = 1_000_000
 AT_ONCE = 1 << 13  # units that the tokenizer gets in one call, as its results are large
+CHUNK_BYTES = 1 << 20  # texts encoded together; hashing them takes many times their size
 END_ID = 1
 
 
@@ -73,19 +74,19 @@ class UnitEncoder:
             raw, new = data.tobytes(), first[~known]
             units = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())]
             sizes, ids = [], [self.ids]
-            for at in range(0, len(units), AT_ONCE):
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(units[at : at + AT_ONCE], add_special_tokens=False)]
+            for begin in range(0, len(units), AT_ONCE):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(units[begin : begin + AT_ONCE], add_special_tokens=False)]
                 sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
                 ids.append(np.fromiter((i for x in found for i in x), np.uint32, int(sizes[-1].sum())))
             sizes = np.concatenate(sizes)
             place = len(self.ids) + np.cumsum(sizes) - sizes
             self.ids = np.concatenate(ids)
-            merged = np.concatenate([self.hashes, hashes[~known]])
-            order = np.argsort(merged, kind="stable")
-            self.hashes = merged[order]
-            self.starts = np.concatenate([self.starts, place])[order]
-            self.sizes = np.concatenate([self.sizes, sizes])[order]
-            at = np.searchsorted(self.hashes, hashes)
+            # Both lists of hashes are sorted, so each new unit goes where the search has ended.
+            fresh = ~known
+            self.hashes = np.insert(self.hashes, at[fresh], hashes[fresh])
+            self.starts = np.insert(self.starts, at[fresh], place)
+            self.sizes = np.insert(self.sizes, at[fresh], sizes)
+            at += np.cumsum(fresh) - fresh
         sizes, begins = self.sizes[at][which], self.starts[at][which]
         upto = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(begins - upto[:-1], sizes) + np.arange(upto[-1])]
@@ -104,7 +105,7 @@ def encoded(df: DataFrame, tokenizer: str, rows, schema: str) -> DataFrame:
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_chunks(batch["text"]):
+            for first, last, data, offsets in text_chunks(batch["text"], CHUNK_BYTES):
                 ids, bounds = encoder(name).encode(data, offsets)
                 yield pa.RecordBatch.from_pydict(rows(batch["doc_id"].slice(first, last - first), ids, bounds))
 

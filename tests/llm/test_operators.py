@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from harvestry.llm import context_mixing, fingerprints, frames, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
-from harvestry.llm.tokens import tokenizer_path
+from harvestry.llm import bytetext, context_mixing, fingerprints, frames, line_dedup, mixing, neighbours, packing, quality, repeated_passages, similar_documents, token_counts
+from harvestry.llm.tokens import UnitEncoder, tokenizer_path
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 SCHEMA = "doc_id long, text string, lang string, source string, line string, n long, token long, key string"
@@ -251,6 +251,42 @@ def test_packing_keeps_every_id_once(docs):
         assert at <= 2048
 
 
+def test_packing_hands_python_few_texts_at_once(spark):
+    def rows(batches):
+        for batch in batches:
+            ids, size = batch["id"], len(batch)
+            own = pa.array([str(i).encode() for i in ids.to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([i // 2 or None for i in ids.to_pylist()], pa.int64()), pa.array([0] * size), pa.array([9] * size), ids, own, pa.array([size] * size)],
+                                             names=["doc_id", "start", "length", "id", "ids", "together"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pieces = spark.range(3000).coalesce(1).mapInArrow(rows, "doc_id long, start long, length long, id long, ids binary, together long")
+    got = packing.pack(pieces).collect()
+    assert max(r["together"] for r in got) <= packing.TEXTS_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+    # Each piece gets its own ids back, also where documents share an id or have none.
+    assert sorted((r["id"], bytes(r["ids"])) for r in got) == [(i, str(i).encode()) for i in range(3000)]
+
+
+def test_tasks_end_without_tables_of_powers():
+    data = np.full(1 << 16, 97, np.uint8)
+    hashed = bytetext.SpanHasher(data)(np.array([0, 5]), np.array([3, 8]))
+    assert bytetext._powers and hashed[0] == hashed[1]
+    frames.return_memory()
+    assert not bytetext._powers
+    assert (bytetext.SpanHasher(data)(np.array([0, 5]), np.array([3, 8])) == hashed).all()
+
+
+def test_units_of_earlier_chunks_are_found_again():
+    coder = UnitEncoder(tokenizer_path())
+    for at in range(0, 600, 50):
+        texts = [f"word {i} of {i * i} things, {i // 7} again" for i in range(at, at + 80)]
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        ids, bounds = coder.encode(data, np.cumsum([0, *map(len, texts)]))
+        expected = [x.ids for x in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
+
+
 def test_combinations_fill_windows_with_little_padding():
     lengths = np.random.default_rng(2).gamma(1.5, 500, 8000).astype(int).clip(1, 2048)
     histogram = np.bincount(-(-lengths // 16), minlength=129)[1:].astype(float)
