@@ -171,6 +171,25 @@ def test_text_scores_profit_from_word_order(spark):
     assert len(made) == 20 and all(0.5 * r["base_score"] < r["score"] for r in made)
 
 
+def test_each_text_gets_one_sum_however_many_groups_its_tokens_are_in(spark):
+    rng = np.random.default_rng(6)
+    texts = [(i, " ".join(rng.choice(WORDS, 40)), i % 5 == 0) for i in range(60)]  # made-up word salad
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean").repartition(3)
+    tokens = bytetext.mix(np.arange(8, dtype=np.uint64))
+    shared = spark.sparkContext.broadcast(context_mixing.Code.build(np.sort(tokens), np.full(8, 9), np.full(4, 50)))
+    events = context_mixing.context_events(docs, shared, 7)
+    assert events.select("part").distinct().count() == 7
+    made = context_mixing.mixed_scores(events, shared).collect()
+    assert sorted(r["doc_id"] for r in made) == list(range(60)) and all(r["score"] < 0 for r in made)
+
+
+def test_equal_events_are_one_but_held_out_ones_stand_apart():
+    listed = np.zeros(6, context_mixing.EVENT)
+    listed["symbol"], listed["before"][:, 2] = [4, 2, 4, 2, 4, 2], [0, 0, 0, 0, 0, 1]
+    at, event = context_mixing.distinct_events(listed, np.array([True, False, False, False, True, False]))
+    assert (at.tolist(), event.tolist()) == ([1, 2, 0, 5], [2, 0, 1, 0, 2, 3])
+
+
 def test_codes_are_complete_and_short_for_frequent_tokens():
     code = context_mixing.Code.build(np.arange(1, 6, dtype=np.uint64), np.array([50, 3, 20, 9, 2]), np.array([7]))
     words = ["".join(map(str, code.bit[a:b])) for a, b in zip(code.first, code.first[1:])]
