refresh_catalog: choose a capture per URL once per run

Symptom: Each job of a full run read all captures with their html again to choose the usable capture of each URL.
Evidence: The captures were scanned eight times on 0.11 GB, four of them with the challenge-page check and a shuffle by URL.
Fix: The choice is made once, kept, and handed to the marketplace, seller and directory jobs, which attach html as before.
Effect: at 1 GB of input CPU 1775 -> 1578 s, shuffle 2.51 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 7.77 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 4985 -> 3244 s, shuffle 14.14 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 64.26 -> 44.65 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 1659 -> 1582 s, shuffle 2.51 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 7.77 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -80,13 +80,14 @@ def parse_partitions(spark) -> int:
 
 
 def scan_pages(captures: DataFrame, kinds: tuple | None = None, usable_only: bool = False,
-               urls: DataFrame | None = None) -> DataFrame:
+               urls: DataFrame | None = None, choice: DataFrame | None = None) -> DataFrame:
     """One row per URL with the earliest usable capture's html (NULL when none is usable).
 
     A URL's kind is that of its first capture. ``kinds``, ``usable_only`` and ``urls`` (a frame
-    with a ``url`` column) narrow the chosen captures before their html is attached.
+    with a ``url`` column) narrow the chosen captures before their html is attached. ``choice`` is the
+    kept result of ``choose_captures`` in a job that scans the same captures several times.
     """
-    chosen = choose_captures(captures)
+    chosen = choose_captures(captures) if choice is None else choice
     if kinds is not None:
         chosen = chosen.filter(F.col("kind").isin(*kinds))
     if urls is not None:

@@ -47,15 +47,16 @@ def drop_known(cands: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def screened_candidates(t: Tables, presets: dict[str, str], needed: DataFrame | None = None,
-                        cities: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+                        cities: DataFrame | None = None, known: DataFrame | None = None,
+                        choice: DataFrame | None = None) -> DataFrame:
     """Candidates of kept search pages with both screening phases and the city's ``needed``.
 
     ``cities`` (category, city_idx, state, city) and ``needed`` (category, city_idx,
     needed) override the geo cities and the quota of every city; profiles in ``known``
-    (see ``known_profiles``) get no row.
+    (see ``known_profiles``) get no row. ``choice`` is as in ``scan_pages``.
     """
     requests = search_requests(t, presets, cities)
-    pages = reuse(pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True))
+    pages = reuse(pg.scan_pages(t.captures, kinds=("search", "detail"), usable_only=True, choice=choice))
     cards = dr.raw_cards(pages.filter(F.col("kind") == "search"), requests)
     status = dr.search_page_status(requests, cards)
     kept = dr.first_bad_cut(status, ["preset", "category", "city_idx", "term_ord"]).filter("kept").drop("bad", "kept")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from harvestry import schemas
 from harvestry.functions import text as tx
+from harvestry.operators import pages as pg
 from harvestry.operators.ordinal import sequence_within
 from harvestry.plans.jobs import run_directory_job, run_marketplace_job, run_seller_job
 from harvestry.plans.repair import merged_directory
@@ -52,9 +53,10 @@ def run_refresh(spark: SparkSession, folder: str, out: str, run_date: dt.date |
     ``published/directory`` and ``published/marketplace`` (declared categories only) and ``category_overview``.
     """
     t = Tables(spark, folder)
-    marketplace = run_marketplace_job(spark, folder, out, run_date=run_date)
-    sellers = run_seller_job(spark, folder, out, market=marketplace.withColumnRenamed("ord", "row_ord"))
-    businesses = run_directory_job(spark, folder, out, run_date=run_date)
+    choice = reuse(pg.choose_captures(t.captures))
+    marketplace = run_marketplace_job(spark, folder, out, run_date=run_date, choice=choice)
+    sellers = run_seller_job(spark, folder, out, market=marketplace.withColumnRenamed("ord", "row_ord"), choice=choice)
+    businesses = run_directory_job(spark, folder, out, run_date=run_date, choice=choice)
 
     merged = reuse(merge_fresh(sellers, businesses))
     ls.write_partitioned(merged, f"{out}/merged", sort_by=["ord"])
