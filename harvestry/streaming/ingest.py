@@ -43,17 +43,14 @@ def batch_candidates(captures: DataFrame) -> DataFrame:
 def compact(spark: SparkSession, out: str) -> DataFrame:
     """Per URL across all batches: the same row the batch page scan gives."""
     cand = spark.read.schema(CANDIDATES).parquet(f"{out}/candidates")
-    per_url = cand.groupBy("url").agg(F.min("first").alias("first"), F.min("best").alias("best"))
-    # Both sides come from the same files: the HTML side's key columns get their own
-    # names so the join condition and the result never confuse the two ``url`` columns.
-    html = cand.filter(F.col("best").isNotNull()).select(
-        F.col("url").alias("_url"), F.col("best.page_id").alias("_pid"), "html").dropDuplicates(["_url", "_pid"])
-    joined = per_url.join(html, (F.col("url") == F.col("_url")) & (F.col("best.page_id") == F.col("_pid")),
-                          "left").drop("_url", "_pid")
-    return joined.select(
+    # The html travels with the key it belongs to, so the candidates are read and shuffled once.
+    page = F.when(F.col("best").isNotNull(), F.struct("best", "html"))
+    per_url = cand.groupBy("url").agg(F.min("first").alias("first"), F.min(page).alias("page"))
+    return per_url.select(
         "url", F.col("first.kind").alias("kind"), F.col("first.category").alias("category"),
-        F.col("best.page_id").alias("page_id"), F.col("best.attempt").alias("attempt"),
-        F.col("best.fetched_at").alias("fetched_at"), "html", F.col("best").isNotNull().alias("usable"))
+        F.col("page.best.page_id").alias("page_id"), F.col("page.best.attempt").alias("attempt"),
+        F.col("page.best.fetched_at").alias("fetched_at"),
+        F.when(F.col("url").isNotNull(), F.col("page.html")).alias("html"), F.col("page").isNotNull().alias("usable"))
 
 
 def run(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:

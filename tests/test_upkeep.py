@@ -13,6 +13,8 @@ from harvestry.operators.runs import number_runs
 from harvestry.plans import prices, review
 from harvestry.plans.marketplace import next_pages
 from harvestry.plans.work import category_page_requests, search_requests
+from harvestry.session import scratch_path
+from harvestry.streaming import ingest
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 BLOCKED = "<p>Suspicious traffic detected</p>"
@@ -160,6 +162,22 @@ def test_a_url_has_the_kind_of_its_first_capture(spark):
     assert [(r["page_id"], r["html"]) for r in pg.scan_pages(both, kinds=("listing",)).collect()] == [(2, "<p>page</p>")]
 
 
+def test_batches_of_captures_are_read_once_and_give_one_page_a_url(spark):
+    shop, detail = "https://market.example/x", "https://finder.example/biz/y"
+    # Made-up captures: an older one that arrives late, one that arrives twice, a page never usable and one without a URL.
+    batches = [[(1, shop, "shop", 5, "late"), (2, detail, "detail", 0, BLOCKED)], [(3, shop, "listing", 1, "early"), (4, None, "shop", 0, "lost")],
+               [(3, shop, "listing", 1, "early"), (5, detail, "detail", 1, None)]]
+    out = scratch_path(spark, "batches")
+    for number, rows in enumerate(batches):
+        ingest.batch_candidates(captures(spark, rows)).write.parquet(f"{out}/candidates/batch_id={number}")
+    pages = ingest.compact(spark, out)
+    got = {r["url"]: (r["kind"], r["page_id"], r["html"], r["usable"]) for r in pages.collect()}
+    assert got == {shop: ("shop", 3, "early", True), detail: ("detail", None, None, False), None: ("shop", 4, None, True)}
+    assert pages.count() == 3
+    plan = ingest.compact(spark, out)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_letters_are_lowered_one_by_one(spark):
     rows = spark.createDataFrame([("1 ΑΣΤΥ 5", "ΑΣ"), ("x İzmir", "izmir"), ("Birch", "Alder"), (" ", "Alder")], "address string, city string")
     none = spark.createDataFrame([("Alder", None, None)], schemas.CITY_EXCEPTIONS)
